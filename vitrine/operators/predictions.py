@@ -101,7 +101,8 @@ def sample_shoppers(preds: DataFrame, firsts: DataFrame, n: int = 10) -> DataFra
 
 def prediction_log(sampled: DataFrame, lookup: DataFrame) -> DataFrame:
     """One log row per sampled row and predicted item, with group and score."""
-    exploded = sampled.select("row_pos", "user_id",
+    extra = ["scores"] if "scores" in sampled.columns else []
+    exploded = sampled.select("row_pos", "user_id", *extra,
                               F.posexplode("items").alias("_p", "product_id"))
     exploded = exploded.withColumn("pos", (F.col("_p") + 1).cast("int"))
     if "scores" in sampled.columns:
