@@ -1,8 +1,8 @@
 """Ingest jobs: raw feeds and the purchase topic to typed tables.
 
-The catalogue, customer and image feeds are decoded from their rows (the
-structured form of their messages, which keeps NULL apart from ``''``); the
-purchase topic is decoded from its JSON messages.  Every decoder writes its
+The catalogue, customer and image feeds are decoded from their rows read
+as their topic messages carry them (every field a string, NULL sent as
+``''``); the purchase topic is decoded from its JSON messages.  Every decoder writes its
 table and its rejects in one pass.
 """
 

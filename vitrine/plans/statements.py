@@ -45,20 +45,27 @@ _ART = ["article_id", "product_code", "product_type_no", "product_group_name",
 _CUS = ["active", "fn", "age", "club_member_status", "customer_id", "fashion_news_frequency",
         "postal_code"]
 
+
+def _published(table: str, cols: list[str]) -> str:
+    """The feed as its topic carries it: every declared field a string, NULL sent as ''."""
+    return "(SELECT " + ", ".join(f"coalesce({c}, '') AS {c}" for c in cols) + f" FROM {table})"
+
+
 TYPED_ARTICLES_CTE = (
     "typed_articles AS (SELECT "
     + ", ".join(f"{_int(c)} AS {c}" if c in _ART_INT else c for c in _ART)
-    + " FROM article_feed WHERE " + " AND ".join(_int_ok(c) for c in _ART_INT) + ")")
+    + " FROM " + _published("article_feed", _ART) + " WHERE " + " AND ".join(_int_ok(c) for c in _ART_INT) + ")")
 
 TYPED_CUSTOMERS_CTE = (
     "typed_customers AS (SELECT "
     + ", ".join(f"{_blank0(c)} AS {c}" if c in ("active", "fn", "age") else c for c in _CUS)
-    + " FROM customer_feed WHERE "
+    + " FROM " + _published("customer_feed", _CUS) + " WHERE "
     + " AND ".join(f"{_blank0(c)} IS NOT NULL" for c in ("active", "fn", "age")) + ")")
 
 TYPED_IMAGES_CTE = (
     f"typed_images AS (SELECT {_int('article_id')} AS article_id, "
-    f"'{BASE_URL}' || article_id || '.jpg' AS s3_url FROM image_feed WHERE {_int_ok('article_id')})")
+    f"'{BASE_URL}' || article_id || '.jpg' AS s3_url FROM {_published('image_feed', ['article_id'])} "
+    f"WHERE {_int_ok('article_id')})")
 
 _MSG_FIELDS = ", ".join(f"value->>'{k}' AS {k}" for k in
                         ["t_dat", "customer_id", "article_id", "price", "sales_channel_id"])

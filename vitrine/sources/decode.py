@@ -26,13 +26,21 @@ NOT_AN_OBJECT = "message is not a JSON object"
 
 
 def feed_fields(feed: DataFrame, names: list[str], case_insensitive: bool = False) -> DataFrame:
-    """Raw fields from feed rows; ``raw`` is the row as a JSON message."""
+    """Raw fields of feed rows exactly as their topic messages carry them.
+
+    Publishing sends every column as a string and NULL as ``''``, so the
+    fields are the row's values with NULL read as ``''``; a declared field
+    the feed lacks is a missing key (NULL).  ``raw`` is the message text.
+    This decodes the same values as ``message_fields`` over the published
+    messages without encoding and parsing JSON for every row.
+    """
+    sent = {c: F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in feed.columns}
     lookup = {c.lower() if case_insensitive else c: c for c in feed.columns}
     cols = []
     for n in names:
         src = lookup.get(n)
-        cols.append((F.col(f"`{src}`") if src else F.lit(None).cast("string")).alias(n))
-    raw = F.to_json(F.struct(*[F.col(f"`{c}`") for c in feed.columns]))
+        cols.append((sent[src] if src else F.lit(None).cast("string")).alias(n))
+    raw = F.to_json(F.struct(*[v.alias(c) for c, v in sent.items()]))
     return feed.select(*cols, raw.alias("raw"), F.lit(None).cast("string").alias("_parse_error"))
 
 
