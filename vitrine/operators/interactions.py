@@ -1,12 +1,13 @@
 """From typed feeds to the filtered interaction table.
 
 The purchase "expansion" pairs every distinct (article, customer, day) key
-with every purchase of the same pair on or after that day.  It is expressed
-as one hash partitioning of the purchases by (article_id, customer_id): the
-distinct keys and the range join both reuse that partitioning, so the
-purchases are shuffled once.  The fan-out per pair is quadratic in that
-pair's purchase days by definition; different pairs of one busy shopper or
-one popular article land in different tasks.
+with every purchase of the same pair on or after that day.  It is an
+equi-join on (article_id, customer_id) with a range condition on the day:
+the distinct keys are combined map-side before their shuffle, and the
+output per pair is what the definition asks for (a pair with n_j purchases
+on its j-th day yields sum(j * n_j) rows).  Different pairs of one busy
+shopper or of the hot article land in different tasks, and a single hot
+pair is split by adaptive skew handling of the inner join.
 """
 
 from __future__ import annotations
@@ -44,21 +45,34 @@ def expand_transactions(tx: DataFrame, mode: str = "reference") -> DataFrame:
     from R.  A key with a NULL part keeps one row with NULL price/channel.
     ``unique``: one row per key, the first purchase by (price, channel)
     ascending with NULLs last.
+
+    The left join is stated as an inner join of the purchases with the
+    complete keys plus one row per key with a NULL part (exactly the keys a
+    left join leaves unmatched).  The inner form lets adaptive execution
+    split a pair that holds a large share of all purchases over several
+    tasks; the key side of one pair is at most its number of distinct days.
     """
     rows = tx.select(*S.EXPANDED_COLUMNS)
     if mode == "unique":
         return expand_unique(rows)
     if mode != "reference":
         raise ValueError(f"unknown expansion mode {mode!r}")
-    rows = rows.repartition(*PAIR)
-    keys = rows.select(*KEY).distinct().alias("k")
-    r = rows.alias("r")
+    keys = distinct_purchases(rows)
+    complete = F.col("article_id").isNotNull() & F.col("customer_id").isNotNull() \
+        & F.col("t_dat").isNotNull()
+    k = keys.where(complete).alias("k")
+    r = rows.where(F.col("article_id").isNotNull() & F.col("customer_id").isNotNull()
+                   & F.col("t_dat").isNotNull()).alias("r")
     cond = ((F.col("k.article_id") == F.col("r.article_id"))
             & (F.col("k.customer_id") == F.col("r.customer_id"))
             & (F.col("r.t_dat") >= F.col("k.t_dat")))
-    joined = keys.join(r, cond, "left")
-    return joined.select(F.col("k.article_id"), F.col("k.customer_id"), F.col("r.price"),
-                         F.col("r.sales_channel_id"), F.col("k.t_dat"))
+    matched = r.join(k, cond, "inner").select(
+        F.col("k.article_id"), F.col("k.customer_id"), F.col("r.price"),
+        F.col("r.sales_channel_id"), F.col("k.t_dat"))
+    unmatched = keys.where(~complete).select(
+        "article_id", "customer_id", F.lit(None).cast(S.PRICE_TYPE).alias("price"),
+        F.lit(None).cast("int").alias("sales_channel_id"), "t_dat")
+    return matched.unionByName(unmatched)
 
 
 def _nulls_last_key(cols: list[str]) -> list[Column]:
