@@ -83,7 +83,8 @@ def _brute_topk(q: np.ndarray, c: np.ndarray, cid: np.ndarray, k: int):
     return out
 
 
-def test_topk_matches_brute_force(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["blocked", "broadcast"])
+def test_topk_matches_brute_force(spark, broadcast_bytes):
     rng = np.random.default_rng(5)
     q = rng.integers(-2, 3, (37, 4)).astype(float)  # small integers give many tied scores
     c = rng.integers(-2, 3, (53, 4)).astype(float)
@@ -92,14 +93,16 @@ def test_topk_matches_brute_force(spark):
                                     "query_id long, vec array<double>")
     cands = spark.createDataFrame([(int(i), [float(x) for x in v]) for i, v in zip(cid, c)],
                                   "item_id long, vec array<double>")
-    got = R.topk_retrieve(queries, cands, k=5, query_block=8, item_block=16).collect()
+    got = R.topk_retrieve(queries, cands, k=5, query_block=8, item_block=16,
+                           broadcast_bytes=broadcast_bytes).collect()
     ranked: dict[int, list] = {}
     for r in sorted(got, key=lambda r: (r["query_id"], r["rank"])):
         ranked.setdefault(r["query_id"], []).append(r["item_id"])
     assert ranked == _brute_topk(q, c, cid, 5)
 
 
-def test_target_ranks_match_brute_force(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["blocked", "broadcast"])
+def test_target_ranks_match_brute_force(spark, broadcast_bytes):
     rng = np.random.default_rng(9)
     q = rng.integers(-2, 3, (20, 3)).astype(float)
     c = rng.integers(-2, 3, (30, 3)).astype(float)
@@ -110,7 +113,8 @@ def test_target_ranks_match_brute_force(spark):
     cands = spark.createDataFrame([(i, [float(x) for x in c[i]]) for i in range(30)],
                                   "cid long, cvec array<double>")
     got = {r["qid"]: r["rank"] for r in R.target_ranks(queries, cands, exclude_self=False,
-                                                        query_block=6, item_block=7).collect()}
+                                                        query_block=6, item_block=7,
+                                                        broadcast_bytes=broadcast_bytes).collect()}
     for i in range(20):
         s = np.round(c @ q[i], R.SCORE_DECIMALS)
         t = s[tids[i]]
