@@ -19,7 +19,7 @@ from vitrine.operators import retrieval as R
 from vitrine.operators import towers as TW
 from vitrine.operators.ordering import with_position
 from vitrine.plans.training_data import fitted_features, labelled_rows, training_extract, write_splits
-from vitrine.session import new_run_dir, save_table
+from vitrine.session import is_complete, new_run_dir, save_table
 
 # Hyperparameter grid: batch size by learning rate, in grid_index order.
 GRID = [(16384, 0.04), (16384, 0.02), (4096, 0.04), (4096, 0.02)]
@@ -211,7 +211,7 @@ def recommend_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def _step(path: str, build) -> DataFrame:
     """Run a flow step unless its stored output is complete; resumable after a failure."""
     spark = SparkSession.getActiveSession()
-    if os.path.exists(os.path.join(path, "_SUCCESS")):
+    if is_complete(spark, path):
         return spark.read.parquet(path)
     return save_table(build(), path)
 

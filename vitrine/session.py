@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_ROOT_CONF = "vitrine.work.root"
@@ -76,6 +77,19 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a finished write left its ``_SUCCESS`` marker in ``path``.
+
+    The check goes through Spark's own file sources, so it works for any
+    file system the session can read (local, HDFS, object stores).
+    """
+    try:
+        spark.read.format("text").load(path.rstrip("/") + "/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` from ``data_dir``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))

@@ -49,9 +49,22 @@ def read_messages(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def decoded_purchases(messages: DataFrame) -> DataFrame:
-    """Decode a purchase message stream, each offset once across restarts."""
-    unique = messages.dropDuplicates(["msg_offset"])
+def decoded_purchases(messages: DataFrame, replay_window: str | None = None) -> DataFrame:
+    """Decode a purchase message stream, each offset once across restarts.
+
+    By default every offset seen stays in the de-duplication state, which
+    is exact but grows with the log.  ``replay_window`` (e.g. ``"6 hours"``)
+    bounds it: copies of a message carry its original ``ingest_ts``, so an
+    offset is forgotten once the watermark on ``ingest_ts`` has passed it by
+    that much, and a later copy is dropped as late.  A new message whose log
+    time lags the newest one by more than the window would be dropped too,
+    so the window must exceed the spread of arrival times across partitions.
+    """
+    if replay_window:
+        unique = (messages.withWatermark("ingest_ts", replay_window)
+                  .dropDuplicatesWithinWatermark(["msg_offset"]))
+    else:
+        unique = messages.dropDuplicates(["msg_offset"])
     return D.decode_purchases(D.message_fields(unique, S.TRANSACTION_COLUMNS, keep=["msg_offset"]))
 
 
@@ -61,9 +74,9 @@ def with_outcome(decoded: DataFrame) -> DataFrame:
 
 
 def start_purchase_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          trigger: str = "available") -> StreamingQuery:
+                          trigger: str = "available", replay_window: str | None = None) -> StreamingQuery:
     """Append typed purchases and rejects (partitioned by outcome) as messages arrive."""
-    decoded = with_outcome(decoded_purchases(read_messages(spark, source)))
+    decoded = with_outcome(decoded_purchases(read_messages(spark, source), replay_window))
     writer = (decoded.writeStream.format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint).partitionBy(D.OUTCOME).outputMode("append"))
     return _run(writer, trigger, "purchase_ingest")
