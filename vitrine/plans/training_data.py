@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import threading
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from vitrine import schemas as S
 from vitrine.functions.scalars import age_bucket, date_to_utc as to_utc
 from vitrine.operators import features as FE
 from vitrine.operators import splits as SP
+from vitrine.operators.pipeline import FeatureWorkflow
 from vitrine.plans.interactions import prepared
 from vitrine.session import new_run_dir, save_table
 
@@ -149,9 +151,9 @@ def feature_workflow(spark: SparkSession, data_dir: str, fit_on: str = "all") ->
     """Whole feature job: fit, store state, encode every split and store both forms."""
     labelled = labelled_rows(spark, data_dir)
     run = new_run_dir(spark, "feature-workflow")
-    model = FE.FeatureModel.fit(labelled, fit_on)
-    model.save(os.path.join(run, "state"))
-    model = FE.FeatureModel.load(spark, os.path.join(run, "state"))
+    fitted = Pipeline(stages=[FeatureWorkflow(fitOn=fit_on)]).fit(labelled)
+    fitted.write().overwrite().save(os.path.join(run, "state"))
+    model = PipelineModel.load(os.path.join(run, "state"))
     write_splits(labelled, os.path.join(run, "raw"))
     encoded = model.transform(labelled)
     stored = save_table(encoded, os.path.join(run, "encoded"), partition_by=["split"])
