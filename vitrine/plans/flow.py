@@ -8,6 +8,7 @@ import threading
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +19,14 @@ from vitrine.operators import predictions as PR
 from vitrine.operators import retrieval as R
 from vitrine.operators import towers as TW
 from vitrine.operators.ordering import with_position
+from vitrine.operators.pipeline import TwoTower, TwoTowerModelStage
 from vitrine.plans.training_data import fitted_features, labelled_rows, training_extract, write_splits
 from vitrine.session import is_complete, new_run_dir, save_table
 
-# Hyperparameter grid: batch size by learning rate, in grid_index order.
-GRID = [(16384, 0.04), (16384, 0.02), (4096, 0.04), (4096, 0.02)]
+# Hyperparameter grid: every batch size with every learning rate; grid_index
+# follows the product order (batch size varies slowest).
+BATCH_SIZES = [16384, 4096]
+LEARNING_RATES = [0.04, 0.02]
 TOP_K = 10
 VALIDATION_BATCH = 1024
 
@@ -52,8 +56,9 @@ def trained_model(spark: SparkSession, data_dir: str, batch_size: int = 16384,
     with _LOCK:
         if key not in _MODELS:
             enc = encoded_rows(spark, data_dir)
-            _MODELS[key] = TW.two_tower_train(enc.where(F.col("split") == "train"),
-                                              fitted_features(spark, data_dir).vocab, batch_size, lr)
+            estimator = TwoTower(batchSize=batch_size, learningRate=lr).setVocabulary(
+                fitted_features(spark, data_dir).vocab)
+            _MODELS[key] = estimator.fit(enc.where(F.col("split") == "train")).trained
         return _MODELS[key]
 
 
@@ -76,8 +81,8 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     model = trained_model(spark, data_dir)
     key = model_key_of(params_json(16384, 0.04))
     path = os.path.join(new_run_dir(spark, "models"), key)
-    model.save(spark, path)
-    loaded = TW.TwoTowerModel.load(spark, path)
+    TwoTowerModelStage(model).write().overwrite().save(path)
+    loaded = TwoTowerModelStage.load(path).trained
     cands = TW.candidate_items(encoded_rows(spark, data_dir).where(F.col("split") == "train"))
     a = TW.tower_embed(model, cands, "item", keep=["article_id"], out_col="before")
     b = TW.tower_embed(loaded, cands, "item", keep=["article_id"], out_col="after")
@@ -160,19 +165,25 @@ def batch_recommend(spark: SparkSession, data_dir: str, model: TW.TwoTowerModel
     return PR.first_prediction_per_user(preds).select("user_id", "items", "target")
 
 
-def grid_search(spark: SparkSession, data_dir: str, grid: list[tuple[int, float]] | None = None,
-                run_dir: str | None = None) -> DataFrame:
+def grid_search(spark: SparkSession, data_dir: str, batch_sizes: list[int] | None = None,
+                learning_rates: list[float] | None = None, run_dir: str | None = None) -> DataFrame:
     """Train every grid point, store each model and record its validation metrics."""
-    grid = grid or GRID
     run_dir = run_dir or new_run_dir(spark, "grid")
     enc = encoded_rows(spark, data_dir)
-    vocab = fitted_features(spark, data_dir).vocab
+    estimator = TwoTower().setVocabulary(fitted_features(spark, data_dir).vocab)
+    points = (ParamGridBuilder()
+              .addGrid(estimator.batchSize, batch_sizes or BATCH_SIZES)
+              .addGrid(estimator.learningRate, learning_rates or LEARNING_RATES)
+              .build())
+    fitted = dict(estimator.fitMultiple(enc.where(F.col("split") == "train"), points))
     rows = []
-    for idx, (bs, lr) in enumerate(grid):
-        model = TW.two_tower_train(enc.where(F.col("split") == "train"), vocab, bs, lr)
+    for idx, point in enumerate(points):
+        bs, lr = point[estimator.batchSize], point[estimator.learningRate]
+        stage = fitted[idx]
         pj = params_json(bs, lr)
         path = os.path.join(run_dir, "models", model_key_of(pj))
-        model.save(spark, path)
+        stage.write().overwrite().save(path)
+        model = stage.trained
         m = in_batch_validate(spark, data_dir, model).first()
         rec = float(m["recall"]) if m and m["recall"] is not None else None
         ndcg = float(m["ndcg"]) if m and m["ndcg"] is not None else None
@@ -228,7 +239,7 @@ def recsys_flow_run(spark: SparkSession, data_dir: str, run_dir: str | None = No
     metrics = _step(p("grid"), lambda: grid_search(spark, data_dir, run_dir=run_dir))
     best = (metrics.where(F.col("metric_name") == "recall_at_10")
             .orderBy(F.col("metric_value").desc_nulls_last(), F.col("grid_index").asc()).first())
-    model = TW.TwoTowerModel.load(spark, best["model_path"])
+    model = TwoTowerModelStage.load(best["model_path"]).trained
     _step(p("test_metrics"), lambda: holdout_evaluate(spark, data_dir, model))
     preds = _step(p("predictions"), lambda: recommendations(spark, data_dir, model))
     firsts = PR.first_prediction_per_user(preds.select("_order", "user_id", "items", "target"))
