@@ -164,3 +164,39 @@ def test_feed_publish_keeps_every_row(spark, small_dir):
     for topic, table in (("articles_topic", "article_feed"), ("customers_topic", "customer_feed"),
                          ("images_topic", "image_feed")):
         assert counts[topic] == ingest.read_table(spark, small_dir, table).count()
+
+
+def _order_key(row) -> tuple:
+    key = []
+    for c in S.PURCHASE_ORDER:
+        v = row[c]
+        key.append((v is None, v if v is not None else 0))
+    return tuple((a, str(b)) if isinstance(b, str) else (a, b) for a, b in key)
+
+
+def test_batch_recommend_matches_brute_force(spark, small_dir):
+    """Every test row scored on the driver, first row per shopper kept, ids decoded."""
+    from vitrine.plans.training_data import fitted_features
+
+    model = flow.trained_model(spark, small_dir)
+    enc = flow.encoded_rows(spark, small_dir)
+    vocab = {(r["feature"], r["id"]): r["value"] for r in fitted_features(spark, small_dir).vocab.collect()}
+    cands = TW.candidate_items(enc.where(F.col("split") == "train")).toPandas()
+    ivec = TW.item_vectors(model.params, cands[S.ITEM_FEATURES].to_numpy(dtype=np.int64),
+                           cands["avg_price"].to_numpy(dtype=np.float32)).astype(np.float64)
+    cid = cands["article_id"].to_numpy(dtype=np.int64)
+    test = enc.where(F.col("split") == "test").select("_order.*", *[
+        F.col(c).alias(f"f_{c}") for c in S.USER_FEATURES]).collect()
+    firsts: dict = {}
+    for row in sorted(test, key=_order_key):
+        firsts.setdefault(row["customer_id"], row)
+    want = {}
+    for user, row in firsts.items():
+        u = TW.user_vectors(model.params, np.array([[row[f"f_{c}"] for c in S.USER_FEATURES]],
+                                                   dtype=np.int64))[0].astype(np.float64)
+        s = np.round(ivec @ u, R.SCORE_DECIMALS)
+        top = cid[np.lexsort((cid, -s))[:10]]
+        want[user] = ([vocab[("article_id", int(i))] for i in top], str(row["article_id"]))
+    got = {r["user_id"]: (list(r["items"]), r["target"])
+           for r in flow.batch_recommend(spark, small_dir, model).collect()}
+    assert want and got == want

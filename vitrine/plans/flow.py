@@ -136,13 +136,31 @@ def holdout_evaluate(spark: SparkSession, data_dir: str, model: TW.TwoTowerModel
     return rec.join(nd.drop("queries"), "k")
 
 
+def first_test_rows(enc: DataFrame) -> DataFrame:
+    """Each shopper's first test row in purchase order (a NULL shopper is one shopper).
+
+    The pick is a ``min`` over a struct led by the order key, so the rows of
+    a very active shopper are combined map-side before the shuffle.
+    """
+    test = enc.where(F.col("split") == "test")
+    cols = [c for c in test.columns if c != "_order"]
+    first = F.min(F.struct(F.col("_order").alias("_order"), *[F.col(c) for c in cols])).alias("_f")
+    picked = test.groupBy(F.col("_order")["customer_id"].alias("_shopper")).agg(first)
+    return picked.select("_f.*")
+
+
 def recommendations(spark: SparkSession, data_dir: str, model: TW.TwoTowerModel,
                     k: int = TOP_K) -> DataFrame:
-    """Prediction set: top-k train items per test row, decoded to string ids."""
+    """One prediction per shopper: top-k train items for the shopper's first test row.
+
+    Only first rows are encoded and scored, since every later use of the
+    predictions keeps one per shopper.  ``user_id`` and ``target`` are the
+    row's own customer and article ids; item ids are decoded to text.
+    """
     enc = encoded_rows(spark, data_dir)
     vocab = fitted_features(spark, data_dir).vocab
-    test = with_position(enc.where(F.col("split") == "test"), [F.col("_order").asc()])
-    users = TW.tower_embed(model, test, "user", keep=["pos"], out_col="vec")
+    firsts = with_position(first_test_rows(enc), [F.col("_order").asc()])
+    users = TW.tower_embed(model, firsts, "user", keep=["pos"], out_col="vec")
     cands = TW.tower_embed(model, TW.candidate_items(enc.where(F.col("split") == "train")), "item",
                            keep=["article_id"], out_col="vec")
     top = R.topk_retrieve(users.withColumnRenamed("pos", "query_id"),
@@ -150,9 +168,8 @@ def recommendations(spark: SparkSession, data_dir: str, model: TW.TwoTowerModel,
     top = FE.decode_column(top, vocab, "article_id", "item_id", "item")
     lists = top.groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("rank", "item", "score"))).alias("_r"))
     lists = lists.select("query_id", F.col("_r.item").alias("items"), F.col("_r.score").alias("scores"))
-    rows = FE.decode_column(test.select("pos", "_order", "customer_id", "article_id"), vocab,
-                            "customer_id", "customer_id", "user_id")
-    rows = FE.decode_column(rows, vocab, "article_id", "article_id", "target")
+    rows = firsts.select("pos", "_order", F.col("_order")["customer_id"].alias("user_id"),
+                         PR.id_text(F.col("_order")["article_id"]).alias("target"))
     preds = rows.join(lists, rows["pos"] == lists["query_id"], "left")
     return preds.select("_order", "user_id", F.coalesce("items", F.array().cast("array<string>")).alias("items"),
                         "scores", "target")
@@ -161,8 +178,7 @@ def recommendations(spark: SparkSession, data_dir: str, model: TW.TwoTowerModel,
 def batch_recommend(spark: SparkSession, data_dir: str, model: TW.TwoTowerModel | None = None) -> DataFrame:
     """Top-10 train items per shopper from the shopper's first test row."""
     model = model or trained_model(spark, data_dir)
-    preds = recommendations(spark, data_dir, model)
-    return PR.first_prediction_per_user(preds).select("user_id", "items", "target")
+    return recommendations(spark, data_dir, model).select("user_id", "items", "target")
 
 
 def grid_search(spark: SparkSession, data_dir: str, batch_sizes: list[int] | None = None,
@@ -205,13 +221,12 @@ def recommend_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve top-10 items per test row, keep one per shopper, write the prediction log."""
     model = trained_model(spark, data_dir)
     preds = recommendations(spark, data_dir, model)
-    firsts = PR.first_prediction_per_user(
-        preds.select("_order", "user_id", "items", "target"))
-    sampled = PR.sample_shoppers(preds, firsts, 10)
-    scored = sampled.join(preds.select(F.col("user_id").alias("_u"), F.col("_order").alias("_o"), "scores")
-                          .groupBy("_u").agg(F.min(F.struct("_o", "scores")).alias("_s")),
-                          sampled["user_id"].eqNullSafe(F.col("_u")), "left")
-    scored = scored.select("row_pos", "user_id", "items", "target", F.col("_s.scores").alias("scores"))
+    test = encoded_rows(spark, data_dir).where(F.col("split") == "test").select(
+        "_order", F.col("_order")["customer_id"].alias("user_id"))
+    sampled = PR.sample_shoppers(test, preds.select("user_id", "items", "target"), 10)
+    scores = preds.select(F.col("user_id").alias("_u"), "scores")
+    scored = sampled.join(scores, sampled["user_id"].eqNullSafe(F.col("_u")), "left")
+    scored = scored.select("row_pos", "user_id", "items", "target", "scores")
     lookup = PR.latest_item_metadata(training_extract(spark, data_dir))
     log = PR.prediction_log(scored, lookup)
     path = os.path.join(new_run_dir(spark, "recommend"), "prediction_log")
@@ -241,8 +256,7 @@ def recsys_flow_run(spark: SparkSession, data_dir: str, run_dir: str | None = No
             .orderBy(F.col("metric_value").desc_nulls_last(), F.col("grid_index").asc()).first())
     model = TwoTowerModelStage.load(best["model_path"]).trained
     _step(p("test_metrics"), lambda: holdout_evaluate(spark, data_dir, model))
-    preds = _step(p("predictions"), lambda: recommendations(spark, data_dir, model))
-    firsts = PR.first_prediction_per_user(preds.select("_order", "user_id", "items", "target"))
+    firsts = _step(p("predictions"), lambda: recommendations(spark, data_dir, model))
     lookup = PR.latest_item_metadata(training_extract(spark, data_dir))
     head = PR.inspection_head(PR.inspection_pairs(firsts, lookup))
     return _step(p("inspection"), lambda: head)
