@@ -84,6 +84,13 @@ def purchase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def purchase_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined purchase messages: offset, message text and every reason it failed."""
+    _, rejects = ingest_purchases(spark, data_dir,
+                                  os.path.join(new_run_dir(spark, "transactions"), "transactions"))
+    return rejects
+
+
 def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article, customer and image feeds as keyless JSON messages, one topic per feed."""
     feeds = {"articles": read_table(spark, data_dir, "article_feed"),

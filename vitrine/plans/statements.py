@@ -83,6 +83,23 @@ TYPED_TRANSACTIONS_CTE = (
     f"WHERE (t_dat IS NULL OR {_DATE} IS NOT NULL) AND {_int_ok('article_id')} "
     f"AND (price IS NULL OR {_PRICE} IS NOT NULL) AND {_int_ok('sales_channel_id')})")
 
+# Quarantined purchase messages: each offset once, with every reason it fails.
+REJECTED_TRANSACTIONS_SQL = (
+    "WITH msgs AS (SELECT DISTINCT msg_offset, value FROM purchase_messages), "
+    "objs AS (SELECT msg_offset, value FROM msgs WHERE json_valid(value) AND json_type(value) = 'OBJECT'), "
+    f"obj_fields AS (SELECT msg_offset, {_MSG_FIELDS} FROM objs), "
+    "fields AS (SELECT m.msg_offset, m.value, f.msg_offset IS NOT NULL AS is_obj, f.t_dat, f.customer_id, "
+    "f.article_id, f.price, f.sales_channel_id FROM msgs m LEFT JOIN obj_fields f "
+    "ON m.msg_offset = f.msg_offset), "
+    "reasons AS (SELECT msg_offset, value AS raw, concat_ws('; ', "
+    "CASE WHEN NOT is_obj THEN 'message is not a JSON object' END, "
+    f"CASE WHEN t_dat IS NOT NULL AND {_DATE} IS NULL THEN 't_dat is not a yyyy-MM-dd date' END, "
+    f"CASE WHEN NOT {_int_ok('article_id')} THEN 'article_id is not a whole number' END, "
+    f"CASE WHEN price IS NOT NULL AND {_PRICE} IS NULL THEN 'price is not a finite decimal' END, "
+    f"CASE WHEN NOT {_int_ok('sales_channel_id')} THEN 'sales_channel_id is not a whole number' END"
+    ") AS reason FROM fields) "
+    "SELECT msg_offset, raw, reason FROM reasons WHERE reason <> ''")
+
 ARTICLE_METADATA_CTE = (
     "article_metadata AS (SELECT i.s3_url, " + ", ".join(f"a.{c}" for c in _ART)
     + " FROM typed_articles a LEFT JOIN typed_images i ON a.article_id = i.article_id)")
