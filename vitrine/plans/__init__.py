@@ -20,3 +20,5 @@ def forget_reused() -> None:
         training_data._FITTED.clear()
     with flow._LOCK:
         flow._MODELS.clear()
+    with flow._ENCODED_LOCK:
+        flow._ENCODED.clear()

@@ -32,6 +32,8 @@ VALIDATION_BATCH = 1024
 
 _MODELS: dict[tuple, TW.TwoTowerModel] = {}
 _LOCK = threading.Lock()
+_ENCODED: dict[tuple, DataFrame] = {}
+_ENCODED_LOCK = threading.Lock()
 
 
 def params_json(batch_size: int, lr: float) -> str:
@@ -44,10 +46,21 @@ def model_key_of(text: str) -> str:
 
 
 def encoded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 23 model columns of every labelled row plus its purchase-order key."""
-    model = fitted_features(spark, data_dir)
-    labelled = labelled_rows(spark, data_dir).withColumn("_order", PR.order_key())
-    return model.transform(labelled, keep=["_order"])
+    """The 23 model columns of every labelled row plus its purchase-order key.
+
+    Encoded once per session and folder and stored partitioned by split, so
+    training, evaluation and serving scan the stored rows instead of
+    repeating the 22 lookup joins.
+    """
+    key = (id(spark), os.path.abspath(data_dir))
+    with _ENCODED_LOCK:
+        if key not in _ENCODED:
+            model = fitted_features(spark, data_dir)
+            labelled = labelled_rows(spark, data_dir).withColumn("_order", PR.order_key())
+            enc = model.transform(labelled, keep=["_order"])
+            path = os.path.join(new_run_dir(spark, "encoded"), "rows")
+            _ENCODED[key] = save_table(enc, path, partition_by=["split"]).select(*enc.columns)
+        return _ENCODED[key]
 
 
 def trained_model(spark: SparkSession, data_dir: str, batch_size: int = 16384,
