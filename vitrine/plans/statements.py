@@ -225,14 +225,19 @@ LATEST_RUN_SQL = (
 ITEM_MEAN_PRICE_SQL = (
     _with(*_LAB) + "SELECT article_id, avg(price::DOUBLE) AS mean_price FROM labelled "
     "WHERE article_id IS NOT NULL GROUP BY article_id")
-STANDARDIZED_PRICE_CTE = (
-    "mp AS (SELECT article_id, avg(price::DOUBLE) AS mean_price FROM labelled "
-    "WHERE article_id IS NOT NULL GROUP BY article_id), "
-    "rm AS (SELECT l.article_id, coalesce(mp.mean_price, 0.0) AS m FROM labelled l "
-    "LEFT JOIN mp ON l.article_id = mp.article_id), "
-    "mom AS (SELECT avg(m) AS mu, stddev_samp(m) AS sd FROM rm), "
-    "std_price AS (SELECT DISTINCT rm.article_id, CASE WHEN mom.sd IS NULL OR mom.sd = 0 THEN 0.0 "
-    "ELSE (rm.m - mom.mu) / mom.sd END AS avg_price FROM rm, mom WHERE rm.article_id IS NOT NULL)")
+def _std_price_cte(fit_rows: str = "labelled") -> str:
+    """Standardized item prices with means and moments over ``fit_rows``."""
+    return (
+        f"mp AS (SELECT article_id, avg(price::DOUBLE) AS mean_price FROM {fit_rows} "
+        "WHERE article_id IS NOT NULL GROUP BY article_id), "
+        f"rm AS (SELECT l.article_id, coalesce(mp.mean_price, 0.0) AS m FROM {fit_rows} l "
+        "LEFT JOIN mp ON l.article_id = mp.article_id), "
+        "mom AS (SELECT avg(m) AS mu, stddev_samp(m) AS sd FROM rm), "
+        "std_price AS (SELECT DISTINCT rm.article_id, CASE WHEN mom.sd IS NULL OR mom.sd = 0 THEN 0.0 "
+        "ELSE (rm.m - mom.mu) / mom.sd END AS avg_price FROM rm, mom WHERE rm.article_id IS NOT NULL)")
+
+
+STANDARDIZED_PRICE_CTE = _std_price_cte()
 STANDARDIZED_PRICE_SQL = _with(*_LAB, STANDARDIZED_PRICE_CTE) + "SELECT * FROM std_price"
 
 _USER = ["customer_id", "fn", "active", "club_member_status", "fashion_news_frequency",
@@ -245,15 +250,20 @@ CONTEXT_CTE = (
     "THEN 0 ELSE least(floor(least(coalesce(CASE WHEN isnan(age) THEN 0 ELSE age END, 0), 100) / 5) + 1, 20) "
     "END AS INTEGER) AS age), CAST(month(t_dat) AS INTEGER) AS purchase_month, "
     "CAST(year(t_dat) AS INTEGER) AS purchase_year FROM labelled)")
-VOCAB_CTE = (
-    "cells AS (" + " UNION ALL ".join(
-        f"SELECT '{f}' AS feature, CAST({f} AS VARCHAR) AS value, "
-        + ("NULL::DOUBLE AS num, CAST(" + f + " AS VARCHAR) AS str" if f in _STRINGS
-           else f"CAST({f} AS DOUBLE) AS num, NULL::VARCHAR AS str")
-        + f" FROM ctx WHERE {f} IS NOT NULL" for f in _FEATS) + "), "
-    "vc AS (SELECT feature, value, num, str, count(*) AS cnt FROM cells GROUP BY ALL), "
-    "vocab AS (SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY cnt DESC, "
-    "num ASC NULLS LAST, str ASC NULLS LAST)::BIGINT AS id, cnt::BIGINT AS count FROM vc)")
+def _vocab_cte(fit_filter: str = "TRUE") -> str:
+    """Vocabularies of the 22 features over the context rows passing ``fit_filter``."""
+    return (
+        "cells AS (" + " UNION ALL ".join(
+            f"SELECT '{f}' AS feature, CAST({f} AS VARCHAR) AS value, "
+            + ("NULL::DOUBLE AS num, CAST(" + f + " AS VARCHAR) AS str" if f in _STRINGS
+               else f"CAST({f} AS DOUBLE) AS num, NULL::VARCHAR AS str")
+            + f" FROM ctx WHERE ({fit_filter}) AND {f} IS NOT NULL" for f in _FEATS) + "), "
+        "vc AS (SELECT feature, value, num, str, count(*) AS cnt FROM cells GROUP BY ALL), "
+        "vocab AS (SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY cnt DESC, "
+        "num ASC NULLS LAST, str ASC NULLS LAST)::BIGINT AS id, cnt::BIGINT AS count FROM vc)")
+
+
+VOCAB_CTE = _vocab_cte()
 CATEGORIFY_FIT_SQL = _with(*_LAB, CONTEXT_CTE, VOCAB_CTE) + "SELECT * FROM vocab"
 ENCODED_CTE = (
     "encoded AS (SELECT " + ", ".join(
@@ -266,6 +276,11 @@ CATEGORIFY_APPLY_SQL = _with(*_ENC) + "SELECT " + ", ".join(_FEATS) + ", split F
 USER_FEATURES_SQL = _with(*_ENC) + "SELECT " + ", ".join(_USER) + ", split FROM encoded"
 ITEM_FEATURES_SQL = _with(*_ENC) + "SELECT " + ", ".join(_ART) + ", avg_price, split FROM encoded"
 FEATURE_WORKFLOW_SQL = _with(*_ENC) + "SELECT split, " + ", ".join(_FEATS) + ", avg_price FROM encoded"
+# The same job with vocabularies and price moments fitted on the train split only.
+FEATURE_WORKFLOW_TRAIN_FIT_SQL = (
+    _with(*_LAB, "train_rows AS (SELECT * FROM labelled WHERE split = 'train')",
+          _std_price_cte("train_rows"), CONTEXT_CTE, _vocab_cte("split = 'train'"), ENCODED_CTE)
+    + "SELECT split, " + ", ".join(_FEATS) + ", avg_price FROM encoded")
 USER_TOWER_COLUMNS_SQL = _with(*_ENC) + "SELECT " + ", ".join(_USER) + " FROM encoded"
 DECODED_IDS_SQL = (
     _with(*_ENC) + "SELECT (SELECT v.value FROM vocab v WHERE v.feature = 'customer_id' "

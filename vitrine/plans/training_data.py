@@ -160,6 +160,12 @@ def feature_workflow(spark: SparkSession, data_dir: str, fit_on: str = "all") ->
     return FE.tagged(stored.select(*S.MODEL_COLUMNS), FE.role_tags())
 
 
+def feature_workflow_train_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature job fitted on the train split only, so valid and test values
+    unseen in training encode as 0 and prices carry no later information."""
+    return feature_workflow(spark, data_dir, fit_on="train")
+
+
 def vocabulary_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the vocabulary one folder per feature and read it back unchanged."""
     vocab = fitted_features(spark, data_dir).vocab
