@@ -37,10 +37,10 @@ def distinct_purchases(tx: DataFrame) -> DataFrame:
     return tx.select(*KEY).distinct()
 
 
-def expand_transactions(tx: DataFrame, mode: str = "reference") -> DataFrame:
+def expand_transactions(tx: DataFrame, mode: str = "expand") -> DataFrame:
     """Purchase expansion or, with ``mode='unique'``, true de-duplication.
 
-    ``reference``: each distinct key K joined (left) to every purchase R of
+    ``expand``: each distinct key K joined (left) to every purchase R of
     the same pair with ``R.t_dat >= K.t_dat``; key from K, price and channel
     from R.  A key with a NULL part keeps one row with NULL price/channel.
     ``unique``: one row per key, the first purchase by (price, channel)
@@ -55,7 +55,7 @@ def expand_transactions(tx: DataFrame, mode: str = "reference") -> DataFrame:
     rows = tx.select(*S.EXPANDED_COLUMNS)
     if mode == "unique":
         return expand_unique(rows)
-    if mode != "reference":
+    if mode != "expand":
         raise ValueError(f"unknown expansion mode {mode!r}")
     keys = distinct_purchases(rows)
     complete = F.col("article_id").isNotNull() & F.col("customer_id").isNotNull() \

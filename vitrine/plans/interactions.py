@@ -30,7 +30,7 @@ _LOCK = threading.Lock()
 
 def build_interactions(spark: SparkSession, data_dir: str, out_dir: str,
                        base_url: str = G.DEFAULT_BASE_URL, cutoff: str = "2020-09-08",
-                       min_count: int = 5, expand_mode: str = "reference",
+                       min_count: int = 5, expand_mode: str = "expand",
                        stop_after: str = "filtered") -> dict[str, DataFrame]:
     """Run the ingest chain into ``out_dir`` and return the stored tables."""
     if stop_after not in STAGES:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return.
+"""SQL statements (DuckDB dialect) stating what the jobs return.
 
 Each constant is a self-contained query over the source tables, registered
 as views under their own names (``article_feed``, ``purchase_messages``,
