@@ -41,8 +41,12 @@ def _run(writer, trigger: str, name: str) -> StreamingQuery:
     return writer.queryName(name).start()
 
 
-def read_messages(spark: SparkSession, source: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Purchase messages landed as Parquet files, as a stream (one file per trigger)."""
+def read_messages(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Purchase messages landed as Parquet files, as a stream.
+
+    ``max_files_per_trigger`` caps a micro-batch (useful to pace a backlog);
+    by default each trigger takes what has arrived.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -74,9 +78,11 @@ def with_outcome(decoded: DataFrame) -> DataFrame:
 
 
 def start_purchase_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          trigger: str = "available", replay_window: str | None = None) -> StreamingQuery:
+                          trigger: str = "available", replay_window: str | None = None,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append typed purchases and rejects (partitioned by outcome) as messages arrive."""
-    decoded = with_outcome(decoded_purchases(read_messages(spark, source), replay_window))
+    messages = read_messages(spark, source, max_files_per_trigger)
+    decoded = with_outcome(decoded_purchases(messages, replay_window))
     writer = (decoded.writeStream.format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint).partitionBy(D.OUTCOME).outputMode("append"))
     return _run(writer, trigger, "purchase_ingest")
@@ -190,9 +196,10 @@ def read_frequent(spark: SparkSession, store: str, row_schema, min_count: int =
 
 
 def start_feed_ingest(spark: SparkSession, kind: str, source: str, out: str, checkpoint: str,
-                      base_url: str = "", trigger: str = "available") -> StreamingQuery:
+                      base_url: str = "", trigger: str = "available",
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Decode one feed topic (JSON messages) continuously into its typed table and rejects."""
-    msgs = spark.readStream.schema("value string").option("maxFilesPerTrigger", 1).parquet(source)
+    msgs = _file_stream(spark, "value string", source, max_files_per_trigger)
     if kind == "articles":
         decoded = D.decode_articles(D.message_fields(msgs, S.ARTICLE_COLUMNS))
     elif kind == "customers":
