@@ -200,3 +200,15 @@ def test_batch_recommend_matches_brute_force(spark, small_dir):
     got = {r["user_id"]: (list(r["items"]), r["target"])
            for r in flow.batch_recommend(spark, small_dir, model).collect()}
     assert want and got == want
+
+
+def test_blocked_loss_equals_whole_batch(monkeypatch):
+    rng = np.random.default_rng(4)
+    p = _tiny_params()
+    uids, iids, price = _tiny_batch(rng, 11)
+    whole_loss, whole = TW.loss_and_grads(p, uids, iids, price)
+    monkeypatch.setattr(TW, "LOSS_ROWS", 3)
+    loss, grads = TW.loss_and_grads(p, uids, iids, price)
+    assert loss == pytest.approx(whole_loss, rel=1e-9)
+    for k in whole:
+        np.testing.assert_allclose(grads[k], whole[k], rtol=1e-5, atol=1e-7)
