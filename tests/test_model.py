@@ -44,7 +44,8 @@ def test_gradients_match_finite_differences():
             down, _ = TW.loss_and_grads(p, uids, iids, price)
             flat[j] = keep
             numeric = (up - down) / (2 * eps)
-            assert grads[name].reshape(-1)[j] == pytest.approx(numeric, rel=2e-3, abs=1e-6), name
+            analytic = TW.dense_gradient(p, name, grads[name]).reshape(-1)[j]
+            assert analytic == pytest.approx(numeric, rel=2e-3, abs=1e-6), name
 
 
 def test_sparse_merge_equals_dense_average():
@@ -211,4 +212,26 @@ def test_blocked_loss_equals_whole_batch(monkeypatch):
     loss, grads = TW.loss_and_grads(p, uids, iids, price)
     assert loss == pytest.approx(whole_loss, rel=1e-9)
     for k in whole:
-        np.testing.assert_allclose(grads[k], whole[k], rtol=1e-5, atol=1e-7)
+        np.testing.assert_allclose(TW.dense_gradient(p, k, grads[k]), TW.dense_gradient(p, k, whole[k]),
+                                   rtol=1e-5, atol=1e-7)
+
+
+def test_sparse_adagrad_equals_dense_updates():
+    rng = np.random.default_rng(8)
+    p0 = _tiny_params()
+    uids, iids, price = _tiny_batch(rng, 13)
+    sparse = {k: v.copy() for k, v in p0.items()}
+    TW.adagrad_epoch(sparse, {k: np.full_like(v, 0.1) for k, v in p0.items()}, uids, iids, price, 5, 0.05)
+    dense = {k: v.copy() for k, v in p0.items()}
+    acc = {k: np.full_like(v, 0.1) for k, v in p0.items()}
+    for start in range(0, len(uids), 5):
+        sl = slice(start, start + 5)
+        if len(uids[sl]) < 2:
+            continue
+        _, grads = TW.loss_and_grads(dense, uids[sl], iids[sl], price[sl])
+        for k in dense:
+            g = TW.dense_gradient(dense, k, grads[k]) if k in grads else np.zeros_like(dense[k])
+            acc[k] += g * g
+            dense[k] -= (0.05 * g / (np.sqrt(acc[k]) + 1e-7)).astype(np.float32)
+    for k in p0:
+        np.testing.assert_allclose(sparse[k], dense[k], rtol=1e-6, atol=1e-7)
