@@ -49,23 +49,15 @@ def test_gradients_match_finite_differences():
 
 
 def test_sparse_merge_equals_dense_average():
+    """Compact per-shard training plus the sparse merge equals averaging full copies."""
     rng = np.random.default_rng(1)
     p0 = _tiny_params()
     shards, frames = [], []
     for n in (5, 9):
         uids, iids, price = _tiny_batch(rng, n)
+        frames.append(TW.train_shard(p0, uids, iids, price, 4, 0.05))
         p = {k: v.copy() for k, v in p0.items()}
         TW.adagrad_epoch(p, {k: np.full_like(v, 0.1) for k, v in p.items()}, uids, iids, price, 4, 0.05)
-        touched = {}
-        for feats, ids in ((S.USER_FEATURES, uids), (S.ITEM_FEATURES, iids)):
-            for j, f in enumerate(feats):
-                touched[f"emb_{f}"] = np.unique(ids[:, j])
-        names, idx, vals = TW._shard_updates(p0, p, n, touched)
-        names.append(np.array(["_n", "_loss", "_batches"], dtype=object))
-        idx.append(np.zeros(3, dtype=np.int64))
-        vals.append(np.array([n, 1.0, 1.0]))
-        frames.append(pd.DataFrame({"name": np.concatenate(names), "idx": np.concatenate(idx),
-                                    "value": np.concatenate(vals)}))
         shards.append((n, p))
     merged = pd.concat(frames).groupby(["name", "idx"], as_index=False)["value"].sum()
     got, _ = TW._apply_updates(p0, merged)
