@@ -227,3 +227,28 @@ def test_sparse_adagrad_equals_dense_updates():
             dense[k] -= (0.05 * g / (np.sqrt(acc[k]) + 1e-7)).astype(np.float32)
     for k in p0:
         np.testing.assert_allclose(sparse[k], dense[k], rtol=1e-6, atol=1e-7)
+
+
+def test_holdout_evaluate_matches_brute_force(spark, small_dir):
+    """Every test row's target ranked among the test items on the driver."""
+    model = flow.trained_model(spark, small_dir)
+    enc = flow.encoded_rows(spark, small_dir)
+    test = enc.where(F.col("split") == "test")
+    cands = TW.candidate_items(test).toPandas()
+    cid = cands["article_id"].to_numpy(dtype=np.int64)
+    ivec = TW.item_vectors(model.params, cands[S.ITEM_FEATURES].to_numpy(dtype=np.int64),
+                           cands["avg_price"].to_numpy(dtype=np.float32)).astype(np.float64)
+    rows = test.select(*S.USER_FEATURES, F.col("article_id").alias("target")).toPandas()
+    uvec = TW.user_vectors(model.params, rows[S.USER_FEATURES].to_numpy(dtype=np.int64)).astype(np.float64)
+    where = {int(a): i for i, a in enumerate(cid)}
+    hits, gains = [], []
+    for u, t in zip(uvec, rows["target"].to_numpy(dtype=np.int64)):
+        s = np.round(ivec @ u, R.SCORE_DECIMALS)
+        ts = s[where[int(t)]]
+        rank = 1 + int(np.sum(((s > ts) | ((s == ts) & (cid < t))) & (cid != t)))
+        hits.append(1.0 if rank <= 10 else 0.0)
+        gains.append(1.0 / np.log2(rank + 1) if rank <= 10 else 0.0)
+    got = flow.holdout_evaluate(spark, small_dir, model).first()
+    assert got["queries"] == len(rows) > 0
+    assert got["recall"] == pytest.approx(np.mean(hits), abs=1e-9)
+    assert got["ndcg"] == pytest.approx(np.mean(gains), abs=1e-9)

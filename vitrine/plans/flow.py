@@ -139,13 +139,18 @@ def holdout_evaluate(spark: SparkSession, data_dir: str, model: TW.TwoTowerModel
     """Test recall and NDCG at k: each test row's item ranked among test items."""
     model = model or trained_model(spark, data_dir)
     test = encoded_rows(spark, data_dir).where(F.col("split") == "test")
-    numbered = with_position(test, [F.col("_order").asc()])
-    users = TW.tower_embed(model, numbered, "user", keep=["pos", "article_id"], out_col="qvec")
+    # Rows equal in shopper features and target give the same rank: score each
+    # such query once and count it as many times as it occurs.
+    distinct = test.groupBy(*S.USER_FEATURES, "article_id").agg(F.count(F.lit(1)).alias("_rows"))
+    numbered = with_position(distinct, [F.col(c).asc() for c in S.USER_FEATURES + ["article_id"]])
+    users = TW.tower_embed(model, numbered, "user", keep=["pos", "article_id", "_rows"], out_col="qvec")
     cands = TW.tower_embed(model, TW.candidate_items(test), "item", keep=["article_id"], out_col="cvec")
     queries = users.join(cands.select(F.col("article_id"), F.col("cvec").alias("tvec")), "article_id", "left")
+    weights = queries.select(F.col("pos").alias("qid"), "_rows")
     queries = queries.select(F.col("pos").alias("qid"), "qvec", F.col("article_id").alias("tid"), "tvec")
     ranks = R.target_ranks(queries, cands.select(F.col("article_id").alias("cid"), "cvec"), exclude_self=False)
-    rec, nd = R.recall_at_k(ranks, k), R.ndcg_at_k(ranks, k)
+    ranks = ranks.join(weights, "qid")
+    rec, nd = R.recall_at_k(ranks, k, weight="_rows"), R.ndcg_at_k(ranks, k, weight="_rows")
     return rec.join(nd.drop("queries"), "k")
 
 
