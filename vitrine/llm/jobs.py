@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination
+from vitrine.llm import decontamination, mixing, sharding
 from vitrine.session import read_table
 
 
@@ -24,3 +24,19 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.col(n_words).alias("n_words"), n_hit.alias("n_hit"),
         F.size(items).cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the shard that it goes to, its own bytes and the shard's."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return sharding.assign_shards(docs).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "shard", "shard_bytes")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, its source's words and target, and the words the mix takes."""
+    taken = mixing.copies(read_table(spark, data_dir, "documents"))
+    rows = taken.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "n_rows")))
+    return rows.select("doc_id", "size", "source_size", "target",
+                       (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
