@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, mixing, sharding
+from vitrine.llm import decontamination, mixing, ngram_join, sharding
 from vitrine.session import read_table
 
 
@@ -40,3 +40,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = taken.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "n_rows")))
     return rows.select("doc_id", "size", "source_size", "target",
                        (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its different 5-word shingles and the smallest id that near copies lead to."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    rows = ngram_join.linked_components(docs)
+    first = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first_id"))
+    return rows.join(first, "component", "left").select(
+        "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("component_id"))
