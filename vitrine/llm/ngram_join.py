@@ -9,8 +9,8 @@ small without losing a pair:
   share at least o = t / (1 + t) * (a + b) n-grams, so they share one of the
   first n - ceil(t * n) + 1 of either in any common order.  The order is by
   frequency, so passages that many documents hold come last.
-* First, each set is compared with one other only, its best match among one
-  head for each of its columns.  What that links is one component, and the
+* First, each set is compared with a few others only, its best matches among
+  one head for each of its columns.  What that links is one component, and the
   full product leaves out pairs within a component, so a large group of near
   copies never meets itself.
 
@@ -36,7 +36,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 FREQUENCY_BITS = 20
 MEMBER_BITS = 24
-SINGLE_MATCHES = 2
+SINGLE_MATCHES = 3
+BLOCK_CELLS = 4_000_000
 HEAD = ("set_code", "n", "place", "component")
 
 
@@ -69,20 +70,26 @@ def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def incidence(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """``docs`` without its text, with ``set_code``, ``n_shingles`` and ``rarest`` shingles in order."""
+    """``docs`` without its text, with ``set_code``, ``n_shingles`` and ``rarest`` shingles in order.
+
+    Of the copies that one task meets, only the first has ``rarest``.
+    """
     frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs.select(text), size))
     others = [c for c in docs.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level = frequencies.value
+        level, seen = frequencies.value, set()
         for batch in batches:
             for first, part in text_slices(batch.column(0)):
                 codes, sizes, rarest = [], [], []
                 for shingles in shingle_sets(split_words(part), size):
                     n = len(shingles)
-                    order = np.argsort(level[_slots(shingles, FREQUENCY_BITS)], kind="stable")
                     codes.append(_set_code(shingles) if n else None)
                     sizes.append(n)
+                    if codes[-1] in seen:
+                        shingles = shingles[:0]
+                    seen.add(codes[-1])
+                    order = np.argsort(level[_slots(shingles, FREQUENCY_BITS)], kind="stable")
                     rarest.append(shingles[order[:n - -(-percent * n // 100) + 1]].view(np.int64))
                 ends = np.cumsum([0, *map(len, rarest)])
                 rest = [c.slice(first, len(part)) for c in batch.columns[1:]]
@@ -109,41 +116,107 @@ def _members(codes: DataFrame) -> Broadcast:
         bits.treeAggregate(np.zeros(1, np.uint8), np.bitwise_or, np.bitwise_or, depth=3))
 
 
-def whole_sets(docs: DataFrame, text: str, size: int, wanted: DataFrame) -> DataFrame:
-    """(set_code, shingles) of the wanted set codes, computed anew from the texts."""
-    members = _members(wanted)
+def shared_cells(rows: DataFrame) -> DataFrame:
+    """(shingle, set_code, n, place) of the rarest shingles that several sets have.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        present = np.resize(np.unpackbits(members.value), 1 << MEMBER_BITS)
+    The matrix is cut into blocks of columns.  Tasks send a block's cells as
+    packed arrays, and one task sorts each block by column.
+    """
+    cells = rows.agg(F.sum(F.size("rarest"))).first()[0] or 0
+    blocks = max(1, -(-cells // BLOCK_CELLS))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets, sizes = (batch.column(k).to_numpy() for k in (0, 1))
+            lists = batch.column(2)
+            lengths = np.diff(lists.offsets.to_numpy())
+            shingles = lists.flatten().to_numpy().view(np.uint64)
+            owner = np.repeat(np.arange(len(sets)), lengths)
+            place = (np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.uint32)
+            block = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
+            order = np.argsort(block, kind="stable")
+            ends = np.searchsorted(block[order], np.arange(blocks + 1, dtype=np.uint64))
+            packed = []
+            for k in range(blocks):
+                own = order[ends[k]:ends[k + 1]]
+                counts = np.bincount(owner[own], minlength=len(sets))
+                used = np.flatnonzero(counts)
+                packed.append((k, *(x.tobytes() for x in (
+                    sets[used], sizes[used].astype(np.uint32), counts[used].astype(np.uint32),
+                    shingles[own], place[own]))))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*packed)], names=names)
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[np.frombuffer(v.as_buffer(), kind) for v, kind in zip(row, kinds)]
+                 for batch in batches for row in zip(*batch.columns[1:])]
+        if not parts:
+            return
+        sets, sizes, counts, shingles, place = (np.concatenate(x) for x in zip(*parts))
+        sets, sizes = np.repeat(sets, counts), np.repeat(sizes, counts)
+        order = np.lexsort((sets, shingles))
+        sets, sizes, shingles, place = (x[order] for x in (sets, sizes, shingles, place))
+        new = np.ones(len(sets), bool)
+        new[1:] = (shingles[1:] != shingles[:-1]) | (sets[1:] != sets[:-1])
+        sets, sizes, shingles, place = (x[new] for x in (sets, sizes, shingles, place))
+        again = np.zeros(len(sets) + 1, bool)
+        again[1:-1] = shingles[1:] == shingles[:-1]
+        keep = again[1:] | again[:-1]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x[keep].astype(np.int64)) for x in (shingles.view(np.int64), sets, sizes, place)],
+            names=["shingle", "set_code", "n", "place"])
+
+    names = ["block", "sets", "sizes", "counts", "shingles", "places"]
+    kinds = (np.int64, np.uint32, np.uint32, np.uint64, np.uint32)
+    packed = rows.where(F.size("rarest") > 0).select("set_code", "n_shingles", "rarest").mapInArrow(
+        pack, "block long, sets binary, sizes binary, counts binary, shingles binary, places binary")
+    return packed.repartition(blocks, "block").mapInArrow(
+        match, "shingle long, set_code long, n long, place long")
+
+
+def similar(docs: DataFrame, text: str, size: int, percent: int, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set codes whose whole sets reach the bound.
+
+    The sets are computed anew from the texts, and only those in a pair move:
+    each a goes to its b, where they stream past that one set.
+    """
+    wanted = (pairs.select(F.col("a").alias("set_code"), F.col("b").alias("head"))
+              .unionByName(pairs.select(F.col("b").alias("set_code"), F.col("b").alias("head"))).distinct().checkpoint())
+    members = _members(wanted.select("set_code"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present, seen = np.resize(np.unpackbits(members.value), 1 << MEMBER_BITS), set()
         for batch in batches:
             for _, part in text_slices(batch.column(0)):
                 found = {}
                 for shingles in shingle_sets(split_words(part), size):
                     code = _set_code(shingles)
-                    if len(shingles) and present[(code % (1 << 64)) >> (64 - MEMBER_BITS)]:
+                    if (len(shingles) and code not in seen
+                            and present[(code % (1 << 64)) >> (64 - MEMBER_BITS)]):
                         found[code] = shingles.tobytes()
+                seen.update(found)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())],
                     names=["set_code", "shingles"])
 
-    found = docs.select(text).mapInArrow(run, "set_code long, shingles binary")
-    return found.join(wanted, "set_code", "left_semi").dropDuplicates(["set_code"])
-
-
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets reach the bound."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head, own = None, None
         for batch in batches:
+            a, b = batch.column(0), batch.column(1)
             keep = []
-            for one, other in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other))
-                union = len(distinct(np.concatenate((x, y))))
-                keep.append(100 * (len(x) + len(y) - union) >= percent * union)
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("set_code").alias(side), F.col("shingles").alias(f"{side}_set")), side)
-    return pairs.select("a", "b", "a_set", "b_set").mapInArrow(run, "a long, b long")
+            for code, at, shingles in zip(a.to_pylist(), b.to_pylist(), batch.column(2)):
+                if code == at:
+                    head, own = at, np.frombuffer(shingles.as_buffer(), np.uint64).copy()
+                    keep.append(False)
+                    continue
+                other = np.frombuffer(shingles.as_buffer(), np.uint64)
+                union = len(distinct(np.concatenate((own, other))))
+                keep.append(100 * (len(own) + len(other) - union) >= percent * union)
+            yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    sets = docs.select(text).mapInArrow(find, "set_code long, shingles binary")
+    ordered = (wanted.join(sets, "set_code").select("set_code", "head", "shingles")
+               .repartition("head").sortWithinPartitions("head", F.col("set_code") != F.col("head")))
+    return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
 def linked_components(docs: DataFrame, text: str = "text", size: int = SHINGLE_WORDS,
@@ -159,31 +232,26 @@ def linked_components(docs: DataFrame, text: str = "text", size: int = SHINGLE_W
     """
     spark = docs.sparkSession
     rows = save_table(incidence(docs, text, size, percent), new_run_dir(spark, "incidence"))
-    sets = rows.where("n_shingles > 0").select("set_code", F.col("n_shingles").alias("n"), "rarest")
-    cells = (sets.dropDuplicates(["set_code"]).select("set_code", "n", F.posexplode("rarest").alias("place", "shingle"))
-             .repartition("shingle"))
-    several = cells.groupBy("shingle").count().where("count > 1").select("shingle")
-    cells = save_table(cells.join(several, "shingle"), new_run_dir(spark, "shared-shingles"))
-    whole = save_table(whole_sets(docs, text, size, cells.select("set_code").distinct()),
-                       new_run_dir(spark, "candidate-sets"))
-
-    links = spark.createDataFrame([], "a long, b long")
+    cells = save_table(shared_cells(rows).withColumn("component", F.col("set_code")),
+                       new_run_dir(spark, "shared-shingles"))
+    best = None
     for order in range(SINGLE_MATCHES):
-        cells = between_components(cells, links)
         heads = cells.groupBy("shingle").agg(
             F.min(F.struct(F.xxhash64("set_code", F.lit(order)).alias("order"), *HEAD)).alias("head"))
         heads = heads.select("shingle", *[F.col(f"head.{c}").alias(f"head_{c}") for c in HEAD])
-        best = (cells.join(heads, "shingle").where(possible_pair(percent)).groupBy("set_code", "head_set_code").count()
-                .groupBy("set_code").agg(F.max(F.struct("count", "head_set_code")).alias("best")))
-        found = similar(best.select(F.col("set_code").alias("a"), F.col("best.head_set_code").alias("b")), whole, percent)
-        links = links.unionByName(found).checkpoint()
+        match = (cells.join(heads, "shingle").where(possible_pair(percent)).groupBy("set_code", "head_set_code").count()
+                 .groupBy("set_code").agg(F.max(F.struct("count", "head_set_code")).alias("best"))
+                 .select(F.col("set_code").alias("a"), F.col("best.head_set_code").alias("b")))
+        best = match if best is None else best.unionByName(match)
+    links = similar(docs, text, size, percent, best).checkpoint()
 
     cells = between_components(cells, links)
     others = cells.select("shingle", *[F.col(c).alias(f"head_{c}") for c in HEAD])
     pairs = (cells.join(others, "shingle").where("component < head_component").where(possible_pair(percent))
-             .select(F.col("set_code").alias("a"), F.col("head_set_code").alias("b")).distinct())
-    groups = connected_components(links.unionByName(similar(pairs, whole, percent)))
-    return (rows.drop("rarest").join(groups.withColumnRenamed("id", "set_code"), "set_code", "left")
+             .select(F.col("set_code").alias("a"), F.col("head_set_code").alias("b")))
+    more = similar(docs, text, size, percent, pairs)
+    groups = connected_components(links.unionByName(more)).withColumnRenamed("id", "set_code")
+    return (rows.drop("rarest").join(groups, "set_code", "left")
             .withColumn("component", F.coalesce("component", "set_code")))
 
 
