@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, mixing, ngram_join, sharding
+from vitrine.llm import decontamination, mixing, ngram_join, perplexity, sharding
 from vitrine.session import read_table
 
 
+def fold(folds: int) -> Column:
+    """A document's fold, from a checksum of its id's digits."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many of them repeat a benchmark window, and whose.
 
@@ -49,3 +54,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     first = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first_id"))
     return rows.join(first, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("component_id"))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a bigram model of nine tenths of all documents."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", (fold(10) == 0).alias("held_out"))
+    model = perplexity.train(docs.where("not held_out"))
+    return perplexity.score(docs, model)[0].withColumn("train_tokens", F.lit(model.tokens).cast("long"))
