@@ -14,7 +14,7 @@ small without losing a pair:
   full product leaves out pairs within a component, so a large group of near
   copies never meets itself.
 
-Remaining pairs below the bound that sizes and positions set are discarded,
+Pairs whose overlap so far stays below what their sizes demand are discarded,
 and the others' overlaps are counted over the whole sets.
 """
 
@@ -247,9 +247,9 @@ def linked_components(docs: DataFrame, text: str = "text", size: int = SHINGLE_W
 
     cells = between_components(cells, links)
     others = cells.select("shingle", *[F.col(c).alias(f"head_{c}") for c in HEAD])
-    pairs = (cells.join(others, "shingle").where("component < head_component").where(possible_pair(percent))
-             .select(F.col("set_code").alias("a"), F.col("head_set_code").alias("b")))
-    more = similar(docs, text, size, percent, pairs)
+    overlaps = (cells.join(others, "shingle").where("component < head_component").where(sizes_fit(percent))
+                .groupBy(F.col("set_code").alias("a"), F.col("head_set_code").alias("b"), "n", "head_n").count())
+    more = similar(docs, text, size, percent, overlaps.where(enough_in_common(percent)).select("a", "b"))
     groups = connected_components(links.unionByName(more)).withColumnRenamed("id", "set_code")
     return (rows.drop("rarest").join(groups, "set_code", "left")
             .withColumn("component", F.coalesce("component", "set_code")))
@@ -264,16 +264,30 @@ def between_components(cells: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(ends.where("low < high").select("shingle"), "shingle").checkpoint()
 
 
+def sizes_fit(percent: int) -> Column:
+    """Whether two sets are close enough in size to be similar."""
+    return F.least("n", "head_n") * 100 >= F.greatest("n", "head_n") * percent
+
+
 def possible_pair(percent: int) -> Column:
-    """Whether a set and a head of another component can be similar, by sizes and places.
+    """Whether a set and a head of one of its columns can be similar, by sizes and places.
 
     Neither set has more n-grams in common with the other than those from
     their first common one onward.
     """
-    n, m, left, right = (F.col(c) for c in ("n", "head_n", "place", "head_place"))
-    return ((F.col("component") != F.col("head_component"))
-            & (F.least(n, m) * 100 >= F.greatest(n, m) * percent)
-            & (F.least(n - left, m - right) * (100 + percent) >= (n + m) * percent))
+    left = F.least(F.col("n") - F.col("place"), F.col("head_n") - F.col("head_place"))
+    return ((F.col("set_code") != F.col("head_set_code")) & sizes_fit(percent)
+            & (left * (100 + percent) >= (F.col("n") + F.col("head_n")) * percent))
+
+
+def enough_in_common(percent: int) -> Column:
+    """Whether ``count`` common n-grams among the rarest of two sets leave them a chance.
+
+    What they share beyond those is at most the rest of the set whose rarest
+    ones end first.
+    """
+    rest = F.ceil(F.greatest("n", "head_n") * percent / 100) - 1
+    return (F.col("count") + rest) * (100 + percent) >= (F.col("n") + F.col("head_n")) * percent
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
