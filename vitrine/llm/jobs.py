@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, mixing, ngram_join, perplexity, sharding
+from vitrine.llm import decontamination, language, mixing, ngram_join, perplexity, sharding
 from vitrine.session import read_table
 
 
@@ -62,3 +62,11 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "text", (fold(10) == 0).alias("held_out"))
     model = perplexity.train(docs.where("not held_out"))
     return perplexity.score(docs, model)[0].withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its predicted language, learnt from two thirds of the labelled documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", (fold(3) == 1).alias("held_out"))
+    model = language.train(docs.where("not held_out"))
+    rows, predicted, score = language.predict(docs.drop("lang"), model)
+    return rows.select("doc_id", "held_out", F.col(predicted).alias("lang_pred"), F.col(score).alias("score"))
