@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, language, mixing, ngram_join, perplexity, sharding
+from vitrine.llm import (decontamination, language, mixing, ngram_join, perplexity, quality, sharding,
+                         toxicity)
 from vitrine.session import read_table
 
 
@@ -70,3 +71,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(docs.where("not held_out"))
     rows, predicted, score = language.predict(docs.drop("lang"), model)
     return rows.select("doc_id", "held_out", F.col(predicted).alias("lang_pred"), F.col(score).alias("score"))
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All documents with their fold, and the labelled ones of the four training folds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (fold(5) == 0).alias("held_out"))
+    return docs, docs.where("not held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the chance of a good label, learnt from four fifths of the labelled documents."""
+    docs, labelled = _labelled(spark, data_dir)
+    rows, score = quality.score(docs, quality.train(labelled))
+    return rows.select("doc_id", "held_out", F.col(score).alias("score"),
+                       (F.col(score) >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the chance that it is toxic, learnt from four fifths of the labelled documents."""
+    docs, labelled = _labelled(spark, data_dir)
+    rows, score = toxicity.score(docs, toxicity.train(labelled))
+    return rows.select("doc_id", "held_out", F.col(score).alias("score"),
+                       (F.col(score) >= 0.5).cast("int").alias("predicted"))
