@@ -37,7 +37,7 @@ PERCENT = 75
 FREQUENCY_BITS = 20
 MEMBER_BITS = 24
 SINGLE_MATCHES = 3
-BLOCK_CELLS = 4_000_000
+BLOCK_CELLS = 1_500_000
 HEAD = ("set_code", "n", "place", "component")
 
 
@@ -146,12 +146,10 @@ def shared_cells(rows: DataFrame) -> DataFrame:
                     shingles[own], place[own]))))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*packed)], names=names)
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[np.frombuffer(v.as_buffer(), kind) for v, kind in zip(row, kinds)]
-                 for batch in batches for row in zip(*batch.columns[1:])]
-        if not parts:
-            return
-        sets, sizes, counts, shingles, place = (np.concatenate(x) for x in zip(*parts))
+    def match(block: pa.Table) -> pa.Table:
+        sets, sizes, counts, shingles, place = (
+            np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in column])
+            for column, kind in zip(block.columns[1:], kinds))
         sets, sizes = np.repeat(sets, counts), np.repeat(sizes, counts)
         order = np.lexsort((sets, shingles))
         sets, sizes, shingles, place = (x[order] for x in (sets, sizes, shingles, place))
@@ -161,16 +159,14 @@ def shared_cells(rows: DataFrame) -> DataFrame:
         again = np.zeros(len(sets) + 1, bool)
         again[1:-1] = shingles[1:] == shingles[:-1]
         keep = again[1:] | again[:-1]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x[keep].astype(np.int64)) for x in (shingles.view(np.int64), sets, sizes, place)],
-            names=["shingle", "set_code", "n", "place"])
+        return pa.table([pa.array(x[keep].astype(np.int64)) for x in (shingles.view(np.int64), sets, sizes, place)],
+                        names=["shingle", "set_code", "n", "place"])
 
     names = ["block", "sets", "sizes", "counts", "shingles", "places"]
     kinds = (np.int64, np.uint32, np.uint32, np.uint64, np.uint32)
     packed = rows.where(F.size("rarest") > 0).select("set_code", "n_shingles", "rarest").mapInArrow(
         pack, "block long, sets binary, sizes binary, counts binary, shingles binary, places binary")
-    return packed.repartition(blocks, "block").mapInArrow(
-        match, "shingle long, set_code long, n long, place long")
+    return packed.groupBy("block").applyInArrow(match, "shingle long, set_code long, n long, place long")
 
 
 def similar(docs: DataFrame, text: str, size: int, percent: int, pairs: DataFrame) -> DataFrame:
