@@ -14,8 +14,8 @@ small without losing a pair:
   full product leaves out pairs within a component, so a large group of near
   copies never meets itself.
 
-Pairs whose overlap so far stays below what their sizes demand are discarded,
-and the others' overlaps are counted over the whole sets.
+Pairs that share too little from their first common n-gram onward, given their
+sizes, are discarded, and the others' overlaps are counted over the whole sets.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from vitrine.session import new_run_dir, save_table
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-FREQUENCY_BITS = 20
+FREQUENCY_BITS = 22
 MEMBER_BITS = 24
 SINGLE_MATCHES = 3
 BLOCK_CELLS = 1_500_000
@@ -51,21 +51,21 @@ def _slots(codes: np.ndarray, bits: int) -> np.ndarray:
 
 
 def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
-    """A frequency level for each of 2 ** 20 groups of shingles, over all texts.
+    """A frequency level for each of 2 ** 22 groups of shingles, over all texts.
 
     The table has the same size for any corpus.  Tasks count on their own and
     their tables are added in a tree.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << FREQUENCY_BITS, np.int64)
+        counts = np.zeros(1 << FREQUENCY_BITS, np.uint32)
         for batch in batches:
             for _, part in text_slices(batch.column(0)):
                 codes = np.concatenate([*shingle_sets(split_words(part), size), np.zeros(0, np.uint64)])
-                counts += np.bincount(_slots(codes, FREQUENCY_BITS).astype(np.int64), minlength=len(counts))
-        yield pa.RecordBatch.from_arrays([pa.array([counts.astype(np.uint32).tobytes()])], names=["counts"])
+                np.add.at(counts, _slots(codes, FREQUENCY_BITS), np.uint32(1))
+        yield pa.RecordBatch.from_arrays([pa.array([np.minimum(counts, 65535).astype(np.uint16).tobytes()])], names=["counts"])
 
-    tables = texts.mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint32))
-    total = tables.treeAggregate(np.zeros(1, np.uint64), np.add, np.add, depth=3)
+    tables = texts.mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint16))
+    total = tables.treeAggregate(np.zeros(1, np.uint32), np.add, np.add, depth=3)
     return (16 * np.log2(1.0 + np.resize(total, 1 << FREQUENCY_BITS))).astype(np.uint16)
 
 
@@ -243,9 +243,9 @@ def linked_components(docs: DataFrame, text: str = "text", size: int = SHINGLE_W
 
     cells = between_components(cells, links)
     others = cells.select("shingle", *[F.col(c).alias(f"head_{c}") for c in HEAD])
-    overlaps = (cells.join(others, "shingle").where("component < head_component").where(sizes_fit(percent))
-                .groupBy(F.col("set_code").alias("a"), F.col("head_set_code").alias("b"), "n", "head_n").count())
-    more = similar(docs, text, size, percent, overlaps.where(enough_in_common(percent)).select("a", "b"))
+    pairs = (cells.join(others, "shingle").where("component < head_component").where(possible_pair(percent))
+             .select(F.col("set_code").alias("a"), F.col("head_set_code").alias("b")).distinct())
+    more = similar(docs, text, size, percent, pairs)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("id", "set_code")
     return (rows.drop("rarest").join(groups, "set_code", "left")
             .withColumn("component", F.coalesce("component", "set_code")))
@@ -260,11 +260,6 @@ def between_components(cells: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(ends.where("low < high").select("shingle"), "shingle").checkpoint()
 
 
-def sizes_fit(percent: int) -> Column:
-    """Whether two sets are close enough in size to be similar."""
-    return F.least("n", "head_n") * 100 >= F.greatest("n", "head_n") * percent
-
-
 def possible_pair(percent: int) -> Column:
     """Whether a set and a head of one of its columns can be similar, by sizes and places.
 
@@ -272,20 +267,11 @@ def possible_pair(percent: int) -> Column:
     their first common one onward.
     """
     left = F.least(F.col("n") - F.col("place"), F.col("head_n") - F.col("head_place"))
-    return ((F.col("set_code") != F.col("head_set_code")) & sizes_fit(percent)
+    return ((F.col("set_code") != F.col("head_set_code"))
+            & (F.least("n", "head_n") * 100 >= F.greatest("n", "head_n") * percent)
             & (left * (100 + percent) >= (F.col("n") + F.col("head_n")) * percent))
 
 
-def enough_in_common(percent: int) -> Column:
-    """Whether ``count`` common n-grams among the rarest of two sets leave them a chance.
-
-    What they share beyond those is at most the rest of the set whose rarest
-    ones end first.
-    """
-    rest = F.ceil(F.greatest("n", "head_n") * percent / 100) - 1
-    return (F.col("count") + rest) * (100 + percent) >= (F.col("n") + F.col("head_n")) * percent
-
-
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with one row of each component: the one with the smallest id, NULL ids last.
 
