@@ -48,8 +48,8 @@ def test_gradients_match_finite_differences():
             assert analytic == pytest.approx(numeric, rel=2e-3, abs=1e-6), name
 
 
-def test_sparse_merge_equals_dense_average():
-    """Compact per-shard training plus the sparse merge equals averaging full copies."""
+def test_sparse_merge_averages_over_touching_shards():
+    """Each element moves by its mean change over the shards that touched it, weighted by rows."""
     rng = np.random.default_rng(1)
     p0 = _tiny_params()
     shards, frames = [], []
@@ -58,13 +58,28 @@ def test_sparse_merge_equals_dense_average():
         frames.append(TW.train_shard(p0, uids, iids, price, 4, 0.05))
         p = {k: v.copy() for k, v in p0.items()}
         TW.adagrad_epoch(p, {k: np.full_like(v, 0.1) for k, v in p.items()}, uids, iids, price, 4, 0.05)
-        shards.append((n, p))
-    merged = pd.concat(frames).groupby(["name", "idx"], as_index=False)["value"].sum()
+        shards.append((n, p, frames[-1].groupby("name")["idx"].agg(set)))
+    merged = pd.concat(frames).groupby(["name", "idx"], as_index=False)[["value", "weight"]].sum()
     got, _ = TW._apply_updates(p0, merged)
-    total = sum(n for n, _ in shards)
     for k in p0:
-        want = sum(n * p[k].astype(np.float64) for n, p in shards) / total
-        np.testing.assert_allclose(got[k], want, rtol=1e-5, atol=1e-6)
+        want = p0[k].astype(np.float64).ravel()
+        for i in range(want.size):
+            own = [(n, p[k].ravel()[i]) for n, p, sent in shards if i in sent[k]]
+            if own:
+                want[i] = sum(n * float(v) for n, v in own) / sum(n for n, _ in own)
+        np.testing.assert_allclose(got[k].ravel(), want, rtol=1e-5, atol=1e-6)
+
+
+def test_embedding_steps_do_not_shrink_with_shards():
+    """A row that only one of many shards touches moves as far as with that shard alone."""
+    rng = np.random.default_rng(3)
+    p0 = _tiny_params()
+    one = TW.train_shard(p0, *_tiny_batch(rng, 6), 4, 0.05)
+    others = one[~one["name"].str.startswith("emb_")]
+    merged = pd.concat([one, *[others] * 7]).groupby(["name", "idx"], as_index=False)[["value", "weight"]].sum()
+    alone, many = TW._apply_updates(p0, one)[0], TW._apply_updates(p0, merged)[0]
+    for k in p0:
+        np.testing.assert_allclose(alone[k], many[k], rtol=1e-5, atol=1e-6)
 
 
 def _brute_topk(q: np.ndarray, c: np.ndarray, cid: np.ndarray, k: int):

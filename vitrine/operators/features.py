@@ -102,6 +102,9 @@ def decode_column(encoded: DataFrame, vocab: DataFrame, feature: str, id_col: st
     return joined.withColumn(name, F.col(f"_val_{name}")).drop(f"_id_{name}", f"_val_{name}")
 
 
+ROUNDING = 1e-10
+
+
 def item_mean_price(rows: DataFrame) -> DataFrame:
     """Mean price (double) per non-NULL article over the given rows."""
     return (rows.where(F.col("article_id").isNotNull()).groupBy("article_id")
@@ -113,7 +116,8 @@ def standardized_price(rows: DataFrame) -> DataFrame:
 
     Every row's m is its article's mean price (NULL and unknown as 0); mean
     and sample deviation are taken over rows, so popular items weigh more.
-    A zero or undefined deviation gives 0.0.
+    A zero or undefined deviation gives 0.0, and so does one that is only
+    the rounding of equal prices.
     """
     per_article = (rows.groupBy("article_id")
                    .agg(F.avg(F.col("price").cast("double")).alias("mean_price"),
@@ -121,14 +125,15 @@ def standardized_price(rows: DataFrame) -> DataFrame:
     m = F.when(F.col("article_id").isNull(), F.lit(0.0)).otherwise(
         F.coalesce(F.col("mean_price"), F.lit(0.0)))
     per_article = per_article.select("article_id", m.alias("m"), "n").persist()
-    total = per_article.agg(F.sum("n").alias("N"), F.sum(F.col("m") * F.col("n")).alias("S")).first()
+    total = per_article.agg(F.sum("n").alias("N"), F.sum(F.col("m") * F.col("n")).alias("S"),
+                            F.max(F.abs("m")).alias("top")).first()
     n_rows = total["N"] or 0
     mu = (total["S"] / n_rows) if n_rows else None
     sd = None
     if n_rows and n_rows > 1:
         ss = per_article.agg(F.sum(F.col("n") * (F.col("m") - F.lit(mu)) ** 2).alias("ss")).first()["ss"]
         sd = (ss / (n_rows - 1)) ** 0.5
-    if not sd:
+    if not sd or sd <= ROUNDING * total["top"]:
         scaled = F.lit(0.0)
     else:
         scaled = (F.col("m") - F.lit(mu)) / F.lit(sd)

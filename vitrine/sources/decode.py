@@ -54,8 +54,16 @@ def message_fields(messages: DataFrame, names: list[str], case_insensitive: bool
     """
     keep = keep or []
     value = F.col(value_col).cast("string")
+    # Read as the only element of an array: text after the object, a second
+    # object or single quotes then make the whole message unreadable.
+    strict = {"allowSingleQuotes": "false"}
+    only = F.concat(F.lit("["), value, F.lit("]"))
+
+    def single(items: Column) -> Column:
+        return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
     if case_insensitive:
-        parsed = F.from_json(value, "map<string,string>")
+        parsed = single(F.from_json(only, "array<map<string,string>>", strict))
         entries = F.map_entries(parsed)
 
         def field(n: str) -> Column:
@@ -64,9 +72,9 @@ def message_fields(messages: DataFrame, names: list[str], case_insensitive: bool
         is_object = parsed.isNotNull()
         fields = [field(n).alias(n) for n in names]
     else:
-        ddl = ", ".join(f"`{n}` string" for n in names) + ", `_corrupt_record` string"
-        parsed = F.from_json(value, ddl, {"columnNameOfCorruptRecord": "_corrupt_record"})
-        is_object = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+        ddl = ", ".join(f"`{n}`: string" for n in names)
+        parsed = single(F.from_json(only, f"array<struct<{ddl}>>", strict))
+        is_object = parsed.isNotNull()
         fields = [parsed[n].alias(n) for n in names]
     return messages.select(
         *[F.col(k) for k in keep], *fields, value.alias("raw"),
