@@ -15,17 +15,19 @@ small without losing a pair:
   copies never meets itself.
 
 Pairs that share too little from their first common n-gram onward, given their
-sizes, are discarded, and the others' overlaps are counted over the whole sets.
+sizes, are discarded, then those that share too few of their rarest n-grams.
+The others' overlaps are counted over the whole sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
@@ -38,7 +40,8 @@ FREQUENCY_BITS = 22
 MEMBER_BITS = 24
 SINGLE_MATCHES = 3
 BLOCK_CELLS = 1_500_000
-HEAD = ("set_code", "n", "place", "component")
+CELL = ("shingle", "set_code", "n", "place")
+HEADS = tuple(f"head_{k}" for k in range(SINGLE_MATCHES))
 
 
 def _set_code(codes: np.ndarray) -> int:
@@ -54,7 +57,7 @@ def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
     """A frequency level for each of 2 ** 22 groups of shingles, over all texts.
 
     The table has the same size for any corpus.  Tasks count on their own and
-    their tables are added in a tree.
+    their tables, compressed since most counts are small, are added in a tree.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << FREQUENCY_BITS, np.uint32)
@@ -64,8 +67,17 @@ def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
                 np.add.at(counts, _slots(codes, FREQUENCY_BITS), np.uint32(1))
         yield pa.RecordBatch.from_arrays([pa.array([np.minimum(counts, 65535).astype(np.uint16).tobytes()])], names=["counts"])
 
-    tables = texts.mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint16))
-    total = tables.treeAggregate(np.zeros(1, np.uint32), np.add, np.add, depth=3)
+    def packed(table: np.ndarray) -> bytes:
+        return zlib.compress(table.astype(np.uint32).tobytes(), 1)
+
+    def unpacked(table: bytes) -> np.ndarray:
+        return np.frombuffer(zlib.decompress(table), np.uint32)
+
+    def added(a: bytes, b: bytes) -> bytes:
+        return packed(unpacked(a) + unpacked(b))
+
+    tables = texts.mapInArrow(count, "counts binary").rdd.map(lambda r: packed(np.frombuffer(r[0], np.uint16)))
+    total = unpacked(tables.treeAggregate(packed(np.zeros(1)), added, added, depth=3))
     return (16 * np.log2(1.0 + np.resize(total, 1 << FREQUENCY_BITS))).astype(np.uint16)
 
 
@@ -116,11 +128,26 @@ def _members(codes: DataFrame) -> Broadcast:
         bits.treeAggregate(np.zeros(1, np.uint8), np.bitwise_or, np.bitwise_or, depth=3))
 
 
-def shared_cells(rows: DataFrame) -> DataFrame:
-    """(shingle, set_code, n, place) of the rarest shingles that several sets have.
+def _heads(column: np.ndarray, order: int, sets: np.ndarray, sizes: np.ndarray, place: np.ndarray,
+           percent: int) -> pa.Array:
+    """For each cell the one set that stands for its column in this order, NULL if it can't be similar.
+
+    ``column`` numbers the columns from 0, ascending.
+    """
+    rank = mixed(sets.view(np.uint64) + np.uint64(order))
+    lowest = np.minimum.reduceat(rank, np.searchsorted(column, np.arange(column[-1] + 1))) if len(column) else rank
+    head = np.flatnonzero(rank == lowest[column])[column]
+    possible = (sets != sets[head]) & possible_pair(
+        sizes, place, sizes[head], place[head], percent, np.minimum, np.maximum)
+    return pa.array(sets[head], mask=~possible)
+
+
+def shared_cells(rows: DataFrame, percent: int) -> DataFrame:
+    """(shingle, set_code, n, place, heads...) of the rarest shingles that several sets have.
 
     The matrix is cut into blocks of columns.  Tasks send a block's cells as
-    packed arrays, and one task sorts each block by column.
+    packed arrays, and one task sorts each block by column.  There it also
+    picks the heads of each column, so the cells need not move for that.
     """
     cells = rows.agg(F.sum(F.size("rarest"))).first()[0] or 0
     blocks = max(1, -(-cells // BLOCK_CELLS))
@@ -159,26 +186,20 @@ def shared_cells(rows: DataFrame) -> DataFrame:
         again = np.zeros(len(sets) + 1, bool)
         again[1:-1] = shingles[1:] == shingles[:-1]
         keep = again[1:] | again[:-1]
-        return pa.table([pa.array(x[keep].astype(np.int64)) for x in (shingles.view(np.int64), sets, sizes, place)],
-                        names=["shingle", "set_code", "n", "place"])
+        shingles, sets, sizes, place = (x[keep].astype(np.int64) for x in (shingles.view(np.int64), sets, sizes, place))
+        column = np.cumsum(np.diff(shingles, prepend=shingles[:1]) != 0)
+        heads = [_heads(column, k, sets, sizes, place, percent) for k in range(SINGLE_MATCHES)]
+        return pa.table([*map(pa.array, (shingles, sets, sizes, place)), *heads], names=[*CELL, *HEADS])
 
     names = ["block", "sets", "sizes", "counts", "shingles", "places"]
     kinds = (np.int64, np.uint32, np.uint32, np.uint64, np.uint32)
     packed = rows.where(F.size("rarest") > 0).select("set_code", "n_shingles", "rarest").mapInArrow(
         pack, "block long, sets binary, sizes binary, counts binary, shingles binary, places binary")
-    return packed.groupBy("block").applyInArrow(match, "shingle long, set_code long, n long, place long")
+    return packed.groupBy("block").applyInArrow(match, ", ".join(f"{c} long" for c in (*CELL, *HEADS)))
 
 
-def similar(docs: DataFrame, text: str, size: int, percent: int, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set codes whose whole sets reach the bound.
-
-    The sets are computed anew from the texts, and only those in a pair move:
-    each a goes to its b, where they stream past that one set.
-    """
-    wanted = (pairs.select(F.col("a").alias("set_code"), F.col("b").alias("head"))
-              .unionByName(pairs.select(F.col("b").alias("set_code"), F.col("b").alias("head"))).distinct().checkpoint())
-    members = _members(wanted.select("set_code"))
-
+def _whole_sets(docs: DataFrame, text: str, size: int, members: Broadcast) -> DataFrame:
+    """(set_code, n, shingles) of the sets marked in ``members``, computed anew from the texts."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         present, seen = np.resize(np.unpackbits(members.value), 1 << MEMBER_BITS), set()
         for batch in batches:
@@ -188,33 +209,83 @@ def similar(docs: DataFrame, text: str, size: int, percent: int, pairs: DataFram
                     code = _set_code(shingles)
                     if (len(shingles) and code not in seen
                             and present[(code % (1 << 64)) >> (64 - MEMBER_BITS)]):
-                        found[code] = shingles.tobytes()
+                        found[code] = shingles
                 seen.update(found)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())],
-                    names=["set_code", "shingles"])
+                    [pa.array(found.keys(), pa.int64()), pa.array([len(x) for x in found.values()], pa.int64()),
+                     pa.array([x.tobytes() for x in found.values()], pa.binary())],
+                    names=["set_code", "n", "shingles"])
+
+    return docs.select(text).mapInArrow(find, "set_code long, n long, shingles binary")
+
+
+def _rarest_parts(rows: DataFrame, members: Broadcast) -> DataFrame:
+    """(set_code, n, shingles) with the stored rarest shingles of the sets marked in ``members``."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present = np.resize(np.unpackbits(members.value), 1 << MEMBER_BITS).astype(bool)
+        for batch in batches:
+            own = batch.filter(pa.array(present[_slots(batch.column(0).to_numpy().view(np.uint64), MEMBER_BITS)]))
+            parts = [x.values.to_numpy().tobytes() for x in own.column(2)]
+            yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), pa.array(parts, pa.binary())],
+                                             names=["set_code", "n", "shingles"])
+
+    return rows.where(F.size("rarest") > 0).select("set_code", "n_shingles", "rarest").mapInArrow(
+        find, "set_code long, n long, shingles binary")
+
+
+def _compared(pairs: DataFrame, sets: Callable[[Broadcast], DataFrame],
+              close: Callable[[int, int, int], bool]) -> DataFrame:
+    """The pairs (a, b) for which ``close`` holds, given the common shingles and both sizes.
+
+    Only sets in a pair move: each a goes to its b, where they stream past
+    that one set.
+    """
+    wanted = (pairs.select(F.col("a").alias("set_code"), F.col("b").alias("head"))
+              .unionByName(pairs.select(F.col("b").alias("set_code"), F.col("b").alias("head"))).distinct().checkpoint())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, own = None, None
+        head, own, own_n = None, None, 0
         for batch in batches:
             a, b = batch.column(0), batch.column(1)
             keep = []
-            for code, at, shingles in zip(a.to_pylist(), b.to_pylist(), batch.column(2)):
+            for code, at, n, shingles in zip(a.to_pylist(), b.to_pylist(), batch.column(2).to_pylist(), batch.column(3)):
+                shingles = np.frombuffer(shingles.as_buffer(), np.uint64)
                 if code == at:
-                    head, own = at, np.frombuffer(shingles.as_buffer(), np.uint64).copy()
+                    head, own, own_n = at, shingles.copy(), n
                     keep.append(False)
                     continue
-                other = np.frombuffer(shingles.as_buffer(), np.uint64)
-                union = len(distinct(np.concatenate((own, other))))
-                keep.append(100 * (len(own) + len(other) - union) >= percent * union)
+                common = len(own) + len(shingles) - len(distinct(np.concatenate((own, shingles))))
+                keep.append(close(common, own_n, n))
             yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = docs.select(text).mapInArrow(find, "set_code long, shingles binary")
-    ordered = (wanted.join(sets, "set_code").select("set_code", "head", "shingles")
+    ordered = (wanted.join(sets(_members(wanted.select("set_code"))), "set_code")
+               .select("set_code", "head", "n", "shingles")
                .repartition("head").sortWithinPartitions("head", F.col("set_code") != F.col("head")))
     return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
+def similar(docs: DataFrame, text: str, size: int, percent: int, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set codes whose whole sets reach the bound."""
+    return _compared(pairs, lambda members: _whole_sets(docs, text, size, members),
+                     lambda common, n, other_n: 100 * common >= percent * (n + other_n - common))
+
+
+def sharing_enough(rows: DataFrame, percent: int, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose rarest shingles overlap as much as similar sets' must."""
+    return _compared(pairs, lambda members: _rarest_parts(rows, members),
+                     lambda common, n, other_n: enough_common(common, n, other_n, percent, max))
+
+
+def enough_common(common, n, other_n, percent: int, greatest: Callable):
+    """Whether sets with so many common n-grams among the rarest of both can be similar.
+
+    Up to where the first of the two rarest parts ends, all common n-grams are
+    in both; beyond it lie at most ``percent`` % of that set.  Works on numbers
+    and on columns.
+    """
+    return (100 * common + percent * greatest(n, other_n)) * (100 + percent) >= 100 * percent * (n + other_n)
+
+
 def linked_components(docs: DataFrame, text: str = "text", size: int = SHINGLE_WORDS,
                       percent: int = PERCENT) -> DataFrame:
     """``docs`` without its text, with ``set_code``, ``n_shingles`` and ``component``.
@@ -228,24 +299,23 @@ def linked_components(docs: DataFrame, text: str = "text", size: int = SHINGLE_W
     """
     spark = docs.sparkSession
     rows = save_table(incidence(docs, text, size, percent), new_run_dir(spark, "incidence"))
-    cells = save_table(shared_cells(rows).withColumn("component", F.col("set_code")),
-                       new_run_dir(spark, "shared-shingles"))
+    cells = save_table(shared_cells(rows, percent), new_run_dir(spark, "shared-shingles"))
     best = None
-    for order in range(SINGLE_MATCHES):
-        heads = cells.groupBy("shingle").agg(
-            F.min(F.struct(F.xxhash64("set_code", F.lit(order)).alias("order"), *HEAD)).alias("head"))
-        heads = heads.select("shingle", *[F.col(f"head.{c}").alias(f"head_{c}") for c in HEAD])
-        match = (cells.join(heads, "shingle").where(possible_pair(percent)).groupBy("set_code", "head_set_code").count()
-                 .groupBy("set_code").agg(F.max(F.struct("count", "head_set_code")).alias("best"))
-                 .select(F.col("set_code").alias("a"), F.col("best.head_set_code").alias("b")))
+    for head in HEADS:
+        match = (cells.where(F.col(head).isNotNull()).groupBy("set_code", head)
+                 .agg(F.count(F.lit(1)).alias("count"), F.first("n").alias("n"))
+                 .where(enough_common(2 * F.col("count"), F.col("n"), F.col("n"), percent, F.greatest))
+                 .groupBy("set_code").agg(F.max(F.struct("count", head)).alias("best"))
+                 .select(F.col("set_code").alias("a"), F.col(f"best.{head}").alias("b")))
         best = match if best is None else best.unionByName(match)
     links = similar(docs, text, size, percent, best).checkpoint()
 
     cells = between_components(cells, links)
-    others = cells.select("shingle", *[F.col(c).alias(f"head_{c}") for c in HEAD])
-    pairs = (cells.join(others, "shingle").where("component < head_component").where(possible_pair(percent))
-             .select(F.col("set_code").alias("a"), F.col("head_set_code").alias("b")).distinct())
-    more = similar(docs, text, size, percent, pairs)
+    others = cells.select("shingle", *[F.col(c).alias(f"other_{c}") for c in cells.columns if c != "shingle"])
+    pairs = (cells.join(others, "shingle").where("component < other_component")
+             .where(possible_pair(*map(F.col, ("n", "place", "other_n", "other_place")), percent, F.least, F.greatest))
+             .select(F.col("set_code").alias("a"), F.col("other_set_code").alias("b")).distinct())
+    more = similar(docs, text, size, percent, sharing_enough(rows, percent, pairs))
     groups = connected_components(links.unionByName(more)).withColumnRenamed("id", "set_code")
     return (rows.drop("rarest").join(groups, "set_code", "left")
             .withColumn("component", F.coalesce("component", "set_code")))
@@ -254,22 +324,22 @@ def linked_components(docs: DataFrame, text: str = "text", size: int = SHINGLE_W
 def between_components(cells: DataFrame, links: DataFrame) -> DataFrame:
     """The cells of columns that still hold sets of different components, with those."""
     groups = connected_components(links).withColumnRenamed("id", "set_code")
-    placed = (cells.drop("component").join(groups, "set_code", "left")
-              .withColumn("component", F.coalesce("component", "set_code")))
+    placed = (cells.select(*CELL).join(groups, "set_code", "left")
+              .withColumn("component", F.coalesce("component", "set_code")).checkpoint())
     ends = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return placed.join(ends.where("low < high").select("shingle"), "shingle").checkpoint()
 
 
-def possible_pair(percent: int) -> Column:
-    """Whether a set and a head of one of its columns can be similar, by sizes and places.
+def possible_pair(n, place, other_n, other_place, percent: int, least: Callable, greatest: Callable):
+    """Whether two sets with a common n-gram can be similar, by their sizes and its places in them.
 
     Neither set has more n-grams in common with the other than those from
-    their first common one onward.
+    their first common one onward.  Works on columns and on arrays, given
+    the two functions for them.
     """
-    left = F.least(F.col("n") - F.col("place"), F.col("head_n") - F.col("head_place"))
-    return ((F.col("set_code") != F.col("head_set_code"))
-            & (F.least("n", "head_n") * 100 >= F.greatest("n", "head_n") * percent)
-            & (left * (100 + percent) >= (F.col("n") + F.col("head_n")) * percent))
+    left = least(n - place, other_n - other_place)
+    return ((least(n, other_n) * 100 >= greatest(n, other_n) * percent)
+            & (left * (100 + percent) >= (n + other_n) * percent))
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
