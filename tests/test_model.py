@@ -267,3 +267,11 @@ def test_holdout_evaluate_matches_brute_force(spark, small_dir):
     assert got["queries"] == len(rows) > 0
     assert got["recall"] == pytest.approx(np.mean(hits), abs=1e-9)
     assert got["ndcg"] == pytest.approx(np.mean(gains), abs=1e-9)
+
+
+def test_in_batch_ranks_ignore_row_order():
+    rows = pd.DataFrame({"pos": [1, 2, 3], "article_id": [7, 8, 7], "uvec": [[1.0, 0.0]] * 3,
+                         "ivec": [[0.9, 0.0], [0.5, 0.0], [0.1, 0.0]]})
+    for order in ([0, 1, 2], [2, 1, 0], [1, 2, 0]):
+        ranks = flow._batch_rank_fn(10)(rows.iloc[order]).set_index("pos")["rank"]
+        assert ranks.to_dict() == {1: 1, 2: 2, 3: 1}

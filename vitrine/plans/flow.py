@@ -107,6 +107,7 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _batch_rank_fn(k: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos")  # an article sent twice counts as in its first row
         u = np.stack(pdf["uvec"].to_numpy()).astype(np.float64)
         items = pdf["article_id"].to_numpy(dtype=np.int64)
         uniq, first = np.unique(items, return_index=True)
