@@ -10,9 +10,10 @@ small without losing a pair:
   first n - ceil(t * n) + 1 of either in any common order.  The order is by
   frequency, so passages that many documents hold come last.
 * First, each set is compared with a few others only, its best matches among
-  one head for each of its columns.  What that links is one component, and the
-  full product leaves out pairs within a component, so a large group of near
-  copies never meets itself.
+  one head for each of its columns.  What that links is one component.  Sets
+  that still share columns with other components are then compared with the
+  least edited sets there.  The full product leaves out pairs within a
+  component, so a large group of near copies never meets itself.
 
 Pairs that share too little from their first common n-gram onward, given their
 sizes, are discarded, then those that share too few of their rarest n-grams.
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -300,15 +302,10 @@ def linked_components(docs: DataFrame, text: str = "text", size: int = SHINGLE_W
     spark = docs.sparkSession
     rows = save_table(incidence(docs, text, size, percent), new_run_dir(spark, "incidence"))
     cells = save_table(shared_cells(rows, percent), new_run_dir(spark, "shared-shingles"))
-    best = None
-    for head in HEADS:
-        match = (cells.where(F.col(head).isNotNull()).groupBy("set_code", head)
-                 .agg(F.count(F.lit(1)).alias("count"), F.first("n").alias("n"))
-                 .where(enough_common(2 * F.col("count"), F.col("n"), F.col("n"), percent, F.greatest))
-                 .groupBy("set_code").agg(F.max(F.struct("count", head)).alias("best"))
-                 .select(F.col("set_code").alias("a"), F.col(f"best.{head}").alias("b")))
-        best = match if best is None else best.unionByName(match)
-    links = similar(docs, text, size, percent, best).checkpoint()
+    links = similar(docs, text, size, percent, best_matches(cells, percent)).checkpoint()
+    cells = with_least_edited_heads(between_components(cells, links), percent)
+    found = similar(docs, text, size, percent, best_matches(cells, percent, filtered=False))
+    links = links.unionByName(found).checkpoint()
 
     cells = between_components(cells, links)
     others = cells.select("shingle", *[F.col(c).alias(f"other_{c}") for c in cells.columns if c != "shingle"])
@@ -321,6 +318,23 @@ def linked_components(docs: DataFrame, text: str = "text", size: int = SHINGLE_W
             .withColumn("component", F.coalesce("component", "set_code")))
 
 
+def best_matches(cells: DataFrame, percent: int, filtered: bool = True) -> DataFrame:
+    """Pairs (a, b) of each set and, for each order of heads, the head it shares most columns with.
+
+    If ``filtered``, heads of less than half the columns that a similar set
+    would share are left out.
+    """
+    enough = enough_common(2 * F.col("count"), F.col("n"), F.col("n"), percent, F.greatest) if filtered else F.lit(True)
+    best = []
+    for head in HEADS:
+        counts = (cells.where(F.col(head).isNotNull()).groupBy("set_code", head)
+                  .agg(F.count(F.lit(1)).alias("count"), F.first("n").alias("n"))
+                  .where(enough))
+        best.append(counts.groupBy("set_code").agg(F.max(F.struct("count", head)).alias("best"))
+                    .select(F.col("set_code").alias("a"), F.col(f"best.{head}").alias("b")))
+    return reduce(DataFrame.unionByName, best)
+
+
 def between_components(cells: DataFrame, links: DataFrame) -> DataFrame:
     """The cells of columns that still hold sets of different components, with those."""
     groups = connected_components(links).withColumnRenamed("id", "set_code")
@@ -330,6 +344,26 @@ def between_components(cells: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(ends.where("low < high").select("shingle"), "shingle").checkpoint()
 
 
+def with_least_edited_heads(cells: DataFrame, percent: int) -> DataFrame:
+    """``cells`` with new heads, none from a cell's own component.
+
+    The first head of a column is the set with the fewest rarer n-grams.  In a
+    group of near copies that is the least edited one, which most others are
+    similar to.  The other heads are arbitrary.
+    """
+    picks = [F.min(F.struct((F.lit(0) if k else F.col("place")).alias("edits"),
+                            F.xxhash64("set_code", F.lit(k)).alias("rank"),
+                            "set_code", "n", "place", "component")).alias(f"pick_{k}") for k in range(SINGLE_MATCHES)]
+    heads = []
+    for k, head in enumerate(HEADS):
+        pick = F.col(f"pick_{k}")
+        possible = (pick["component"] != F.col("component")) & possible_pair(
+            F.col("n"), F.col("place"), pick["n"], pick["place"], percent, F.least, F.greatest)
+        heads.append(F.when(possible, pick["set_code"]).alias(head))
+    return (cells.join(cells.groupBy("shingle").agg(*picks), "shingle")
+            .select(*CELL, "component", *heads).checkpoint())
+
+
 def possible_pair(n, place, other_n, other_place, percent: int, least: Callable, greatest: Callable):
     """Whether two sets with a common n-gram can be similar, by their sizes and its places in them.
 
