@@ -85,17 +85,18 @@ def test_embedding_steps_do_not_shrink_with_shards():
 def _brute_topk(q: np.ndarray, c: np.ndarray, cid: np.ndarray, k: int):
     out = {}
     for i, row in enumerate(q):
-        s = np.round(c @ row, R.SCORE_DECIMALS)
+        s = c @ row
         order = np.lexsort((cid, -s))[:k]
         out[i] = list(cid[order])
     return out
 
 
+@pytest.mark.parametrize("scale", [2.0 ** -24, 1.0, 2.0 ** 24])
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["blocked", "broadcast"])
-def test_topk_matches_brute_force(spark, broadcast_bytes):
+def test_topk_matches_brute_force(spark, broadcast_bytes, scale):
     rng = np.random.default_rng(5)
-    q = rng.integers(-2, 3, (37, 4)).astype(float)  # small integers give many tied scores
-    c = rng.integers(-2, 3, (53, 4)).astype(float)
+    q = scale * rng.integers(-2, 3, (37, 4))  # small integers give many tied scores
+    c = scale * rng.integers(-2, 3, (53, 4))
     cid = np.arange(100, 153)
     queries = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(q)],
                                     "query_id long, vec array<double>")
@@ -124,7 +125,7 @@ def test_target_ranks_match_brute_force(spark, broadcast_bytes):
                                                         query_block=6, item_block=7,
                                                         broadcast_bytes=broadcast_bytes).collect()}
     for i in range(20):
-        s = np.round(c @ q[i], R.SCORE_DECIMALS)
+        s = c @ q[i]
         t = s[tids[i]]
         better = sum(1 for j in range(30) if j != tids[i] and (s[j] > t or (s[j] == t and j < tids[i])))
         assert got[i] == better + 1
@@ -202,7 +203,7 @@ def test_batch_recommend_matches_brute_force(spark, small_dir):
     for user, row in firsts.items():
         u = TW.user_vectors(model.params, np.array([[row[f"f_{c}"] for c in S.USER_FEATURES]],
                                                    dtype=np.int64))[0].astype(np.float64)
-        s = np.round(ivec @ u, R.SCORE_DECIMALS)
+        s = sum(ivec[:, d] * u[d] for d in range(len(u)))
         top = cid[np.lexsort((cid, -s))[:10]]
         want[user] = ([vocab[("article_id", int(i))] for i in top], str(row["article_id"]))
     got = {r["user_id"]: (list(r["items"]), r["target"])
@@ -258,7 +259,7 @@ def test_holdout_evaluate_matches_brute_force(spark, small_dir):
     where = {int(a): i for i, a in enumerate(cid)}
     hits, gains = [], []
     for u, t in zip(uvec, rows["target"].to_numpy(dtype=np.int64)):
-        s = np.round(ivec @ u, R.SCORE_DECIMALS)
+        s = sum(ivec[:, d] * u[d] for d in range(len(u)))
         ts = s[where[int(t)]]
         rank = 1 + int(np.sum(((s > ts) | ((s == ts) & (cid < t))) & (cid != t)))
         hits.append(1.0 if rank <= 10 else 0.0)

@@ -20,6 +20,7 @@ from vitrine.operators import retrieval as R
 from vitrine.operators import towers as TW
 from vitrine.operators.ordering import with_position
 from vitrine.operators.pipeline import TwoTower, TwoTowerModelStage
+from vitrine.plans.interactions import source_key
 from vitrine.plans.training_data import fitted_features, labelled_rows, training_extract, write_splits
 from vitrine.session import is_complete, new_run_dir, save_table
 
@@ -52,7 +53,7 @@ def encoded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     training, evaluation and serving scan the stored rows instead of
     repeating the 22 lookup joins.
     """
-    key = (id(spark), os.path.abspath(data_dir))
+    key = source_key(spark, data_dir)
     with _ENCODED_LOCK:
         if key not in _ENCODED:
             model = fitted_features(spark, data_dir)
@@ -65,7 +66,7 @@ def encoded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trained_model(spark: SparkSession, data_dir: str, batch_size: int = 16384,
                   lr: float = 0.04) -> TW.TwoTowerModel:
-    key = (id(spark), os.path.abspath(data_dir), batch_size, lr)
+    key = (*source_key(spark, data_dir), batch_size, lr)
     with _LOCK:
         if key not in _MODELS:
             enc = encoded_rows(spark, data_dir)
@@ -112,11 +113,8 @@ def _batch_rank_fn(k: int):
         items = pdf["article_id"].to_numpy(dtype=np.int64)
         uniq, first = np.unique(items, return_index=True)
         v = np.stack(pdf["ivec"].to_numpy()[first]).astype(np.float64)
-        scores = np.round(u @ v.T, R.SCORE_DECIMALS)
-        tcol = np.searchsorted(uniq, items)
-        ts = scores[np.arange(len(items)), tcol][:, None]
-        better = (scores > ts) | ((scores == ts) & (uniq[None, :] < items[:, None]))
-        return pd.DataFrame({"pos": pdf["pos"].to_numpy(), "rank": better.sum(axis=1) + 1})
+        better = R.count_better(items, u, items, v[np.searchsorted(uniq, items)], uniq, v)
+        return pd.DataFrame({"pos": pdf["pos"].to_numpy(), "rank": better + 1})
     return run
 
 

@@ -1,13 +1,12 @@
 """Interaction tables: from typed feeds to the filtered interaction table.
 
-``build_interactions`` is the whole ingest job.  It decodes the four feeds,
-then writes, in order, the article metadata, the expanded purchases, the
-24-column interaction table and the filtered interaction table, each read
-back from storage before the next step so that every stage starts from
-stored files.  A rerun overwrites the same folder.
-
-Query functions below reuse one build per (session, data folder) through
-``prepared``; the build job itself always recomputes.
+``InteractionTables`` is the whole ingest job.  It decodes the feeds and
+derives the article metadata, the expanded purchases, the 24-column interaction
+table and the filtered interaction table.  Each table is built when it is first
+asked for, from the stored tables that it needs and no others.
+
+Queries of one session share these tables through ``prepared`` for as long as
+the feeds' files stay the same; the build job itself always recomputes.
 """
 
 from __future__ import annotations
@@ -16,102 +15,111 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators import interactions as I
 from vitrine.operators.ordering import asc_nulls_last, purchase_order, with_position
 from vitrine.plans import ingest as G
 from vitrine.session import new_run_dir, save_table
 
-STAGES = ["typed", "article_metadata", "expanded", "interactions", "filtered"]
+FEEDS = "{article_feed,customer_feed,image_feed,purchase_messages}.parquet"
 
-_PREPARED: dict[tuple, dict[str, DataFrame]] = {}
+_PREPARED: dict[tuple, InteractionTables] = {}
 _LOCK = threading.Lock()
 
 
-def build_interactions(spark: SparkSession, data_dir: str, out_dir: str,
-                       base_url: str = G.DEFAULT_BASE_URL, cutoff: str = "2020-09-08",
-                       min_count: int = 5, expand_mode: str = "expand",
-                       stop_after: str = "filtered") -> dict[str, DataFrame]:
-    """Run the ingest chain into ``out_dir`` and return the stored tables."""
-    if stop_after not in STAGES:
-        raise ValueError(f"unknown stage {stop_after!r}")
-
-    def path(name: str) -> str:
-        return os.path.join(out_dir, name)
-
-    t: dict[str, DataFrame] = {}
-    t["articles"], t["articles_rejects"] = G.ingest_articles(spark, data_dir, path("articles"))
-    t["customers"], t["customers_rejects"] = G.ingest_customers(spark, data_dir, path("customers"))
-    t["images"], t["images_rejects"] = G.ingest_images(spark, data_dir, path("images"), base_url)
-    t["transactions"], t["transactions_rejects"] = G.ingest_purchases(spark, data_dir, path("transactions"))
-    if stop_after == "typed":
-        return t
-    t["article_metadata"] = save_table(I.articles_with_images(t["articles"], t["images"]),
-                                       path("article_metadata"))
-    if stop_after == "article_metadata":
-        return t
-    t["expanded"] = save_table(I.expand_transactions(t["transactions"], expand_mode), path("expanded"))
-    if stop_after == "expanded":
-        return t
-    t["interactions"] = save_table(
-        I.enrich_transactions(t["expanded"], t["article_metadata"], t["customers"]),
-        path("interactions"))
-    if stop_after == "interactions":
-        return t
-    t["filtered"] = save_table(I.keep_frequent_customers(t["interactions"], cutoff, min_count),
-                               path("filtered"))
-    return t
-
-
-def prepared(spark: SparkSession, data_dir: str, stop_after: str = "filtered",
-             **params) -> dict[str, DataFrame]:
-    """Stored tables of one build per session and folder, reused across queries."""
-    key = (id(spark), os.path.abspath(data_dir), tuple(sorted(params.items())))
+class InteractionTables:
+    """Tables of the ingest chain by name, stored below ``out_dir``.
+
+    Names are ``articles``, ``customers``, ``images`` and ``transactions``, each
+    also with ``_rejects``, then ``article_metadata``, ``expanded``,
+    ``interactions`` and ``filtered``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str,
+                 base_url: str = G.DEFAULT_BASE_URL, cutoff: str = "2020-09-08",
+                 min_count: int = 5, expand_mode: str = "expand"):
+        self._stored: dict[str, DataFrame] = {}
+        self._lock = threading.RLock()
+        self._out_dir = out_dir
+        self._feeds = {
+            "articles": lambda path: G.ingest_articles(spark, data_dir, path),
+            "customers": lambda path: G.ingest_customers(spark, data_dir, path),
+            "images": lambda path: G.ingest_images(spark, data_dir, path, base_url),
+            "transactions": lambda path: G.ingest_purchases(spark, data_dir, path),
+        }
+        self._derived = {
+            "article_metadata": lambda: I.articles_with_images(self["articles"], self["images"]),
+            "expanded": lambda: I.expand_transactions(self["transactions"], expand_mode),
+            "interactions": lambda: I.enrich_transactions(
+                self["expanded"], self["article_metadata"], self["customers"]),
+            "filtered": lambda: I.keep_frequent_customers(self["interactions"], cutoff, min_count),
+        }
+
+    def __getitem__(self, name: str) -> DataFrame:
+        with self._lock:
+            if name not in self._stored:
+                feed = name.removesuffix("_rejects")
+                path = os.path.join(self._out_dir, feed)
+                if feed in self._feeds:
+                    self._stored[feed], self._stored[f"{feed}_rejects"] = self._feeds[feed](path)
+                else:
+                    self._stored[name] = save_table(self._derived[name](), path)
+            return self._stored[name]
+
+
+def source_key(spark: SparkSession, data_dir: str) -> tuple:
+    """A key for what is derived from the feeds in a folder; it changes when their files do."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load(os.path.join(data_dir, FEEDS)))
+    version = files.agg(F.count(F.lit(1)), F.sum(
+        F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()
+    return id(spark), data_dir, tuple(version)
+
+
+def prepared(spark: SparkSession, data_dir: str) -> InteractionTables:
+    """The tables that queries of a session share for one state of a folder."""
+    key = source_key(spark, data_dir)
     with _LOCK:
-        have = _PREPARED.get(key)
-        if have is not None and (stop_after in have or "filtered" in have):
-            return have
-        tables = build_interactions(spark, data_dir, new_run_dir(spark, "interactions"),
-                                    stop_after=stop_after, **params)
-        if have is None or len(tables) > len(have):
-            _PREPARED[key] = tables
-        return tables
+        if key not in _PREPARED:
+            _PREPARED[key] = InteractionTables(spark, data_dir, new_run_dir(spark, "interactions"))
+        return _PREPARED[key]
 
 
 def interaction_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole ingest job; returns the filtered interaction table."""
     out = new_run_dir(spark, "interaction-build")
-    return build_interactions(spark, data_dir, out)["filtered"]
+    return InteractionTables(spark, data_dir, out)["filtered"]
 
 
 def article_image_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article metadata: each article with its image URL (NULL without one)."""
-    return prepared(spark, data_dir, "article_metadata")["article_metadata"]
+    return prepared(spark, data_dir)["article_metadata"]
 
 
 def distinct_purchase_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (article, customer, day) keys of the typed purchases."""
-    return I.distinct_purchases(prepared(spark, data_dir, "typed")["transactions"])
+    return I.distinct_purchases(prepared(spark, data_dir)["transactions"])
 
 
 def purchase_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase key joined to every same-pair purchase on or after its day."""
-    return prepared(spark, data_dir, "expanded")["expanded"]
+    return prepared(spark, data_dir)["expanded"]
 
 
 def purchase_expand_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """True de-duplication: the first purchase of each (article, customer, day)."""
-    return I.expand_transactions(prepared(spark, data_dir, "typed")["transactions"], "unique")
+    return I.expand_transactions(prepared(spark, data_dir)["transactions"], "unique")
 
 
 def purchase_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-column interaction table (star join of purchases, articles, customers)."""
-    return prepared(spark, data_dir, "interactions")["interactions"]
+    return prepared(spark, data_dir)["interactions"]
 
 
 def frequent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with at least 5 interaction rows before 2020-09-08."""
-    return I.frequent_customers(prepared(spark, data_dir, "interactions")["interactions"])
+    return I.frequent_customers(prepared(spark, data_dir)["interactions"])
 
 
 def frequent_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,18 +129,18 @@ def frequent_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def before_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interaction rows strictly before 2020-09-08."""
-    return I.before_cutoff(prepared(spark, data_dir, "interactions")["interactions"])
+    return I.before_cutoff(prepared(spark, data_dir)["interactions"])
 
 
 def purchases_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed purchases numbered in (day, customer, article, price, channel) order."""
-    tx = prepared(spark, data_dir, "typed")["transactions"].drop("msg_offset")
+    tx = prepared(spark, data_dir)["transactions"].drop("msg_offset")
     return with_position(tx, purchase_order())
 
 
 def purchase_key_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expanded purchases numbered by article, customer, day, price, channel."""
-    ex = prepared(spark, data_dir, "expanded")["expanded"]
+    ex = prepared(spark, data_dir)["expanded"]
     order = asc_nulls_last(["article_id", "customer_id", "t_dat", "price", "sales_channel_id"])
     return with_position(ex, order).select(
         "pos", "article_id", "customer_id", "t_dat", "price", "sales_channel_id")

@@ -14,7 +14,7 @@ from vitrine.functions.scalars import age_bucket, date_to_utc as to_utc
 from vitrine.operators import features as FE
 from vitrine.operators import splits as SP
 from vitrine.operators.pipeline import FeatureWorkflow
-from vitrine.plans.interactions import prepared
+from vitrine.plans.interactions import prepared, source_key
 from vitrine.session import new_run_dir, save_table
 
 _FITTED: dict[tuple, FE.FeatureModel] = {}
@@ -30,7 +30,7 @@ def labelled_rows(spark: SparkSession, data_dir: str, zone: str = "UTC",
 
 def fitted_features(spark: SparkSession, data_dir: str, fit_on: str = "all") -> FE.FeatureModel:
     """Feature state fitted once per session, folder and ``fit_on``; stored and reloaded."""
-    key = (id(spark), os.path.abspath(data_dir), fit_on)
+    key = (*source_key(spark, data_dir), fit_on)
     with _LOCK:
         if key not in _FITTED:
             model = FE.FeatureModel.fit(labelled_rows(spark, data_dir), fit_on)
@@ -92,14 +92,14 @@ def dataset_prepare(spark: SparkSession, data_dir: str, zone: str = "UTC",
 
 def date_to_utc(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Each distinct purchase day with the UTC time of its local midnight in ``zone``."""
-    tx = prepared(spark, data_dir, "typed")["transactions"]
+    tx = prepared(spark, data_dir)["transactions"]
     days = tx.select("t_dat").where(F.col("t_dat").isNotNull()).distinct()
     return days.select("t_dat", to_utc(F.col("t_dat"), zone).alias("utc_midnight"))
 
 
 def age_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ages bucketed on 0, 5, ..., 95 after filling a missing age with 0."""
-    customers = prepared(spark, data_dir, "typed")["customers"]
+    customers = prepared(spark, data_dir)["customers"]
     return customers.select("customer_id", "age", age_bucket(F.col("age")).alias("age_bucket"))
 
 

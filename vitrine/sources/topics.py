@@ -63,7 +63,8 @@ def publish(messages: DataFrame, transport: Transport) -> None:
 
 
 def _kafka_columns(df: DataFrame) -> DataFrame:
-    return df.select(F.col("offset").alias("msg_offset"),
+    """Message columns; ``msg_offset`` holds the partition in its upper 16 bits, since offsets repeat across partitions."""
+    return df.select((F.shiftleft(F.col("partition").cast("long"), 48) + F.col("offset")).alias("msg_offset"),
                      F.col("partition").alias("topic_partition"),
                      F.col("timestamp").alias("ingest_ts"),
                      F.col("value").cast("string").alias("value"))
