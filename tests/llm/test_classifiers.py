@@ -36,6 +36,19 @@ def test_toxicity_finds_telling_words(spark):
     assert all(0 <= r[name] <= 1 for r in rows)
 
 
+def test_toxicity_finds_many_rare_words(spark):
+    """Each made-up toxic word is in about one of a hundred toxic texts."""
+    rng = random.Random(6)
+    bad = [a + b for a in ("grob", "snar", "vexp", "zild", "whub", "dwoz", "fneg", "jobb", "pych", "xandr")
+           for b in ("blin", "khod", "fod", "gwen", "sping", "wox", "zzer", "hny", "dab", "njec")]
+    text = lambda toxic: " ".join((made_up_text(rng, 40), rng.choice(bad) if toxic else "", made_up_text(rng, 20)))
+    rows = [(int(i % 4 == 0), text(i % 4 == 0)) for i in range(4000)]
+    model = toxicity.train(frame(spark, rows, "toxic int, text string"))
+    tests = [(int(i % 2), text(i % 2)) for i in range(200)]
+    found, name = toxicity.score(frame(spark, tests, "label int, text string"), model)
+    assert np.mean([(r[name] >= 0.5) == r["label"] for r in found.collect()]) > 0.95
+
+
 def test_quality_separates_junk(spark):
     rng = random.Random(4)
     text = lambda good: made_up_text(rng, 150) + (". " if good else " | # ".join(made_up_text(rng, 80).split()))

@@ -1,13 +1,14 @@
 """Score texts for toxicity by how well two zstandard dictionaries compress them.
 
-One dictionary is built from words that recur in toxic documents and hardly
-elsewhere, the other from ordinary ones; both share the language's common
-words.  A window that the toxic dictionary shortens by a calibrated number of
+Both dictionaries hold the words that recur in ordinary documents.  The toxic
+one also holds every word that toxic documents have so much more often than
+others that chance can't explain it, however rare the word is.  A window that the toxic dictionary shortens by a calibrated number of
 bytes more than the ordinary one does is a hit.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -16,17 +17,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.words import free_name, split_words, text_slices
 
 TRAINING_TEXTS = 20_000
 TELLING_RATIO = 8.0
-TELLING_SHARE = 0.02
-MOST_TELLING = 2_000
-COMMON_WORDS = 600
+RECURRING = 3
 LEVEL = 9
+SEARCH_LOG = 12
+"""The dictionaries hold many words with equal beginnings; a short search would miss the right one."""
 GAINS = (30, 40, 50, 60, 70)
 """Candidates for the share of a word, in percent, that the toxic dictionary must save."""
 
@@ -46,8 +47,8 @@ class Model(NamedTuple):
 @lru_cache(maxsize=4)
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        compression_level=LEVEL, write_content_size=0, write_checksum=0, write_dict_id=0,
-        format=zstandard.FORMAT_ZSTD1_MAGICLESS)
+        compression_level=LEVEL, strategy=zstandard.STRATEGY_BTLAZY2, search_log=SEARCH_LOG, min_match=5,
+        write_content_size=0, write_checksum=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS)
     return zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
         content, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
@@ -95,33 +96,49 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, flo
     return weights, -float(np.mean(np.log(np.where(y > 0, chance, 1 - chance)))) if len(y) else 0.0
 
 
+def surprise(toxic: Column, plain: Column, toxic_share: float) -> Column:
+    """How surely a word prefers toxic texts, from the numbers of toxic and plain texts that have it.
+
+    A word without preference has such counts, or clearer ones, with a chance
+    of at most exp(-surprise) (Chernoff's bound).
+    """
+    def part(count: Column, share: float) -> Column:
+        return F.when(count > 0, count * F.log(count / ((toxic + plain) * share))).otherwise(0.0)
+
+    return F.when(toxic > (toxic + plain) * toxic_share,
+                  part(toxic, toxic_share) + part(plain, 1 - toxic_share)).otherwise(0.0)
+
+
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", most_texts: int = TRAINING_TEXTS) -> Model:
     """Build and calibrate both dictionaries from about ``most_texts`` labelled rows, picked by hash.
 
     ``label`` is 1 for toxic rows and 0 for others; rows where it is NULL
-    teach nothing.  Words that few documents have are left out.
+    teach nothing, and equal texts teach once.  A word is telling when fewer
+    than one word of the whole vocabulary would look as toxic by chance.
     """
     rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(label).cast("long").alias("label"),
                                                           F.col(text).alias("text"))
     share = min(1.0, most_texts / max(1, rows.count()))
-    rows = rows.where(F.xxhash64("text") <= int(share * (1 << 64)) - (1 << 63) - 1).checkpoint()
+    rows = rows.where(F.xxhash64("text") <= int(share * (1 << 64)) - (1 << 63) - 1)
+    rows = rows.dropDuplicates(["label", "text"]).checkpoint()
     toxic_rows, all_rows = rows.agg(F.sum("label"), F.count("label")).first()
     toxic_rows, plain_rows = toxic_rows or 0, all_rows - (toxic_rows or 0)
     words = rows.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x00-\x60\x7B-\x7F]+")))
                         .alias("word")).where("word <> ''")
     counts = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("plain"))
-    counts = counts.where((F.col("toxic") >= max(3, TELLING_SHARE * toxic_rows))
-                          | (F.col("plain") >= max(3, TELLING_SHARE * plain_rows))).checkpoint()
+    counts = counts.checkpoint()
     ratio = F.col("toxic") * max(1, plain_rows) / ((F.col("plain") + 1) * max(1, toxic_rows))
-    telling = [r["word"] for r in counts.where((ratio >= TELLING_RATIO) & (F.col("toxic") >= 3))
-               .orderBy(F.desc("toxic"), "word").limit(MOST_TELLING).collect()]
-    usual = [r["word"] for r in counts.where(ratio < TELLING_RATIO).orderBy(F.desc("plain"), "word")
-             .limit(COMMON_WORDS + len(telling)).collect()]
+    sure = surprise(F.col("toxic"), F.col("plain"), (toxic_rows + 1) / (toxic_rows + plain_rows + 2))
+    is_telling = (ratio >= TELLING_RATIO) & (F.col("toxic") >= RECURRING) & (sure >= math.log(max(1, counts.count())))
+    telling = [r["word"] for r in counts.where(is_telling).orderBy("toxic", F.desc("word")).collect()]
+    usual = [r["word"] for r in counts.where(~is_telling & (F.col("plain") >= RECURRING))
+             .orderBy("plain", F.desc("word")).collect()]
 
-    def content(own: list[str]) -> bytes:
-        return " ".join(["", *reversed(usual[:COMMON_WORDS]), *reversed(own), *usual[:3], " " * 8]).encode()
+    def content(words: list[str]) -> bytes:
+        # zstandard finds no match as short as a word of two letters, so those stand as in a window.
+        return " ".join(["", *(w if len(w.encode()) > 2 else f"{w} {w} {w}" for w in words), " " * 8]).encode()
 
-    toxic, ordinary = content(telling), content(usual[COMMON_WORDS:])
+    toxic, ordinary = content(usual + telling), content(usual)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
