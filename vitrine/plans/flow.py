@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import threading
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -17,10 +18,12 @@ from vitrine.functions.params import canonical_params
 from vitrine.operators import features as FE
 from vitrine.operators import predictions as PR
 from vitrine.operators import retrieval as R
+from vitrine.operators import search as SE
 from vitrine.operators import towers as TW
 from vitrine.operators.ordering import with_position
 from vitrine.operators.pipeline import TwoTower, TwoTowerModelStage
 from vitrine.plans.interactions import source_key
+from vitrine.plans.serving import default_image_encoder
 from vitrine.plans.training_data import fitted_features, labelled_rows, training_extract, write_splits
 from vitrine.session import is_complete, new_run_dir, save_table
 
@@ -234,10 +237,8 @@ def train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
     return best
 
 
-def recommend_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve top-10 items per test row, keep one per shopper, write the prediction log."""
-    model = trained_model(spark, data_dir)
-    preds = recommendations(spark, data_dir, model)
+def logged_predictions(spark: SparkSession, data_dir: str, preds: DataFrame) -> DataFrame:
+    """Log rows of ``preds`` (see ``recommendations``) for the shoppers of the first 10 test rows."""
     test = encoded_rows(spark, data_dir).where(F.col("split") == "test").select(
         "_order", F.col("_order")["customer_id"].alias("user_id"))
     sampled = PR.sample_shoppers(test, preds.select("user_id", "items", "target"), 10)
@@ -245,7 +246,13 @@ def recommend_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = sampled.join(scores, sampled["user_id"].eqNullSafe(F.col("_u")), "left")
     scored = scored.select("row_pos", "user_id", "items", "target", "scores")
     lookup = PR.latest_item_metadata(training_extract(spark, data_dir))
-    log = PR.prediction_log(scored, lookup)
+    return PR.prediction_log(scored, lookup)
+
+
+def recommend_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve top-10 items per test row, keep one per shopper, write the prediction log."""
+    model = trained_model(spark, data_dir)
+    log = logged_predictions(spark, data_dir, recommendations(spark, data_dir, model))
     path = os.path.join(new_run_dir(spark, "recommend"), "prediction_log")
     log.write.mode("overwrite").json(path)
     return spark.read.schema(log.schema).json(path)
@@ -259,8 +266,14 @@ def _step(path: str, build) -> DataFrame:
     return save_table(build(), path)
 
 
-def recsys_flow_run(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Whole training flow; each step's output is stored so a rerun resumes after the last good step."""
+def recsys_flow_run(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                    image_encoder: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Whole training flow; each step's output is stored so a rerun resumes after the last good step.
+
+    Returns the inspection rows with a vector of each target image.
+    ``image_encoder`` maps ``(url)`` to ``(url, vector)``; without one the
+    vectors are the stand-ins of ``vitrine.plans.serving``.
+    """
     run_dir = run_dir or new_run_dir(spark, "flow")
 
     def p(name: str) -> str:
@@ -274,6 +287,9 @@ def recsys_flow_run(spark: SparkSession, data_dir: str, run_dir: str | None = No
     model = TwoTowerModelStage.load(best["model_path"]).trained
     _step(p("test_metrics"), lambda: holdout_evaluate(spark, data_dir, model))
     firsts = _step(p("predictions"), lambda: recommendations(spark, data_dir, model))
+    if not is_complete(spark, p("prediction_log")):
+        logged_predictions(spark, data_dir, firsts).write.mode("overwrite").json(p("prediction_log"))
     lookup = PR.latest_item_metadata(training_extract(spark, data_dir))
-    head = PR.inspection_head(PR.inspection_pairs(firsts, lookup))
-    return _step(p("inspection"), lambda: head)
+    head = _step(p("inspection"), lambda: PR.inspection_head(PR.inspection_pairs(firsts, lookup)))
+    encoder = image_encoder or default_image_encoder(spark, data_dir)
+    return _step(p("inspection_export"), lambda: SE.embed_images(head, "target_image_url", encoder, "image_vectors"))

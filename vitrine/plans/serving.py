@@ -186,6 +186,11 @@ def stand_in_image_encoder(lookup: DataFrame, n: int):
     return encode
 
 
+def default_image_encoder(spark: SparkSession, data_dir: str):
+    """The stand-in image encoder over the ``embeddings`` table of ``data_dir``."""
+    return stand_in_image_encoder(*_stand_in_vectors(spark, data_dir))
+
+
 def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised search queries encoded to unit vectors."""
     lookup, n = _stand_in_vectors(spark, data_dir)
