@@ -298,6 +298,11 @@ def linked_components(docs: DataFrame, text: str = "text", size: int = SHINGLE_W
     their whole word sequence as the only n-gram.  Texts without words, NULL
     ones included, have no set, and a NULL component: they are linked with
     nothing.
+
+    The result is components, not links: two documents of one component need
+    not be similar themselves, and pairs within a component that is already
+    found are never compared, so neither the links nor their number for each
+    document can be had from here.
     """
     spark = docs.sparkSession
     rows = save_table(incidence(docs, text, size, percent), new_run_dir(spark, "incidence"))
