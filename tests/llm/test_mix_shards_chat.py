@@ -53,3 +53,14 @@ def test_fingerprints(spark):
     near = fingerprints.containment(fingerprints.sketch(F.col("a")), fingerprints.sketch(F.col("b")))
     got = [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(near).collect()]
     assert got[0] == 1 and got[1] > 0.9 and got[2:] == [0, 1, 0, 1]
+
+
+def test_short_texts_without_low_hashes_are_unknown(spark):
+    shorts = [" ".join(f"w{i}x{k}" for k in range(8)) for i in range(60)]
+    long = " ".join(shorts)
+    other = " ".join(f"other{k}" for k in range(400))
+    a, b = (fingerprints.sketch(F.col(c)) for c in "ab")
+    frame = spark.createDataFrame([(s, long) for s in shorts] + [(long, other), ("", long)], "a string, b string")
+    rows = frame.select(fingerprints.containment(a, b), fingerprints.containment_unknown(a, b)).collect()
+    assert [tuple(r) for r in rows[-2:]] == [(0.0, False), (0.0, False)]
+    assert {tuple(r) for r in rows[:-2]} == {(1.0, False), (0.0, True)}

@@ -40,13 +40,17 @@ def shingle_hashes(text: Column, size: int = SHINGLE_WORDS) -> Column:
     return _with(F.transform(words, lambda w: F.xxhash64(w)), hashes)
 
 
+def _bound(kept: float) -> Column:
+    return F.lit(int(-(1 << 63) + kept * (1 << 64)))
+
+
 def sketch(text: Column, kept: float = KEPT_SHARE, size: int = SHINGLE_WORDS) -> Column:
     """The distinct shingle hashes in the lowest ``kept`` share of all values, ascending.
 
     Where no hash is that low the lowest one stays, so only texts without
     words have an empty sketch.
     """
-    bound = F.lit(int(-(1 << 63) + kept * (1 << 64)))
+    bound = _bound(kept)
 
     def low(hashes: Column) -> Column:
         below = F.sort_array(F.array_distinct(F.filter(hashes, lambda h: h < bound)))
@@ -60,12 +64,24 @@ def containment(a: Column, b: Column) -> Column:
     """Estimated share of the smaller text's shingles that the other has, 0 to 1.
 
     Two texts without words are alike (1); one without words is unlike any other.
+    A short text may have no hash below the bound, with a chance of 0.75^n for n
+    shingles at the default share.  Its sketch is then one higher hash, which
+    the sketch of a longer text normally lacks even if it holds the short text
+    whole.  ``containment_unknown`` tells such a 0 from a true one.
     """
     smaller = F.least(F.size(a), F.size(b))
     return (F.when(smaller > 0, F.size(F.array_intersect(a, b)) / smaller)
             .otherwise((F.size(a) == F.size(b)).cast("double")))
 
 
+def containment_unknown(a: Column, b: Column, kept: float = KEPT_SHARE) -> Column:
+    """Whether the containment of two sketches is 0 only because one has no hash below the bound."""
+    def above(sketched: Column) -> Column:
+        return F.coalesce(F.array_min(sketched) >= _bound(kept), F.lit(False))
+
+    return (F.least(F.size(a), F.size(b)) > 0) & (above(a) | above(b)) & (F.size(F.array_intersect(a, b)) == 0)
+
+
 def fingerprint(sketched: Column) -> Column:
     """A sketch as text: 16 hexadecimal digits for each hash."""
     return F.array_join(F.transform(sketched, lambda h: F.lpad(F.hex(h), 16, "0")), "")
