@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (decontamination, language, mixing, ngram_join, perplexity, quality, sharding,
-                         toxicity)
+from vitrine.llm import (decontamination, divergence, filter_audit, language, mixing, ngram_join, perplexity,
+                         quality, sharding, toxicity, vector_copies)
 from vitrine.session import read_table
 
 
@@ -93,3 +93,26 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, score = toxicity.score(docs, toxicity.train(labelled))
     return rows.select("doc_id", "held_out", F.col(score).alias("score"),
                        (F.col(score) >= 0.5).cast("int").alias("predicted"))
+
+
+def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: how many near copies its label has, the smallest id that they lead to, and whether it stays."""
+    rows = vector_copies.near_copies(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))[0]
+    return rows.select("vec_id", "n_links", "component_id", "kept")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: its divergence from each other source, and the terms it uses most beyond its language."""
+    return divergence.audit(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, order of five text filters and step: what the step removes, good and toxic documents included."""
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    docs, failures = filter_audit.with_failures(
+        read_table(spark, data_dir, "documents").select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")))
+    steps = filter_audit.audit(docs.join(labels, "doc_id", "left"), F.col("lang"), failures,
+                               {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+    return steps.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails",
+                        "good_lost", "toxic_lost", "shapley")
