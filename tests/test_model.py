@@ -15,9 +15,23 @@ from vitrine.sources import decode as D
 from vitrine.sources.topics import json_messages
 
 
+TINY = {f: 6 for f in S.CATEGORICAL_FEATURES}
+
+
 def _tiny_params(seed: int = 3) -> dict[str, np.ndarray]:
-    sizes = {f: 6 for f in S.CATEGORICAL_FEATURES}
-    return TW.init_params(sizes, seed=seed, embed_dim=4)
+    return _tables(TINY, seed, 4) | TW.dense_layers(seed, 4)
+
+
+def _tables(sizes, seed, embed_dim=TW.EMBED_DIM):
+    return {f"emb_{f}": TW.initial_vectors(f, np.arange(n), seed, embed_dim) for f, n in sizes.items()}
+
+
+def _whole_params(model: TW.TwoTowerModel) -> dict[str, np.ndarray]:
+    """Dense layers and full embedding tables, for comparison with a forward pass here."""
+    p = _tables(model.sizes, model.settings["seed"]) | model.dense
+    for r in model.embeddings.collect():
+        p[f"emb_{r['feature']}"][r["id"]] = r["vector"]
+    return p
 
 
 def _tiny_batch(rng, n: int = 7):
@@ -48,38 +62,67 @@ def test_gradients_match_finite_differences():
             assert analytic == pytest.approx(numeric, rel=2e-3, abs=1e-6), name
 
 
-def test_sparse_merge_averages_over_touching_shards():
-    """Each element moves by its mean change over the shards that touched it, weighted by rows."""
+def _trained_on(rng, n: int, stored: pd.DataFrame) -> tuple[pd.DataFrame, dict[str, np.ndarray]]:
+    """What a shard of ``n`` made-up rows returns, and the same training on whole tables."""
+    uids, iids, price = _tiny_batch(rng, n)
+    pdf = pd.DataFrame(np.hstack([uids, iids]), columns=S.CATEGORICAL_FEATURES).assign(avg_price=price)
+    p, dense = _tiny_params(), TW.dense_layers(3, 4)
+    acc = {k: np.full_like(v, TW.FIRST_STATE) for k, v in p.items()}
+    for r in stored.itertuples():
+        p[f"emb_{r.feature}"][r.id], acc[f"emb_{r.feature}"][r.id] = r.vector, r.state
+    got = TW.train_shard(pdf, stored, dense, {k: acc[k] for k in dense}, TINY, 3, 4, 0.05, embed_dim=4)
+    TW.adagrad_epoch(p, acc, uids, iids, price, 4, 0.05)
+    return got, p
+
+
+def test_shard_returns_what_training_on_whole_tables_gives():
     rng = np.random.default_rng(1)
-    p0 = _tiny_params()
-    shards, frames = [], []
-    for n in (5, 9):
-        uids, iids, price = _tiny_batch(rng, n)
-        frames.append(TW.train_shard(p0, uids, iids, price, 4, 0.05))
-        p = {k: v.copy() for k, v in p0.items()}
-        TW.adagrad_epoch(p, {k: np.full_like(v, 0.1) for k, v in p.items()}, uids, iids, price, 4, 0.05)
-        shards.append((n, p, frames[-1].groupby("name")["idx"].agg(set)))
-    merged = pd.concat(frames).groupby(["name", "idx"], as_index=False)[["value", "weight"]].sum()
-    got, _ = TW._apply_updates(p0, merged)
-    for k in p0:
-        want = p0[k].astype(np.float64).ravel()
-        for i in range(want.size):
-            own = [(n, p[k].ravel()[i]) for n, p, sent in shards if i in sent[k]]
-            if own:
-                want[i] = sum(n * float(v) for n, v in own) / sum(n for n, _ in own)
-        np.testing.assert_allclose(got[k].ravel(), want, rtol=1e-5, atol=1e-6)
+    stored = pd.DataFrame({"feature": ["customer_id", "article_id"], "id": [2, 5],
+                           "vector": [np.full(4, 0.3, np.float32)] * 2, "state": [np.full(4, 2.0, np.float32)] * 2})
+    got, p = _trained_on(rng, 9, stored)
+    for r in got.dropna(subset="feature").itertuples():
+        np.testing.assert_allclose(r.vector, p[f"emb_{r.feature}"][r.id], rtol=1e-5, atol=1e-6)
+    dense = TW.dense_layers(3, 4)
+    np.testing.assert_allclose(got["vector"].iloc[-1], TW.flatten({k: p[k] for k in dense}), rtol=1e-5, atol=1e-6)
 
 
-def test_embedding_steps_do_not_shrink_with_shards():
-    """A row that only one of many shards touches moves as far as with that shard alone."""
-    rng = np.random.default_rng(3)
-    p0 = _tiny_params()
-    one = TW.train_shard(p0, *_tiny_batch(rng, 6), 4, 0.05)
-    others = one[~one["name"].str.startswith("emb_")]
-    merged = pd.concat([one, *[others] * 7]).groupby(["name", "idx"], as_index=False)[["value", "weight"]].sum()
-    alone, many = TW._apply_updates(p0, one)[0], TW._apply_updates(p0, merged)[0]
-    for k in p0:
-        np.testing.assert_allclose(alone[k], many[k], rtol=1e-5, atol=1e-6)
+def test_merge_averages_over_the_shards_that_trained_a_row(spark):
+    """Each row is the mean over the shards that hold it, weighted by their rows; the others stay."""
+    rng = np.random.default_rng(1)
+    nothing = pd.DataFrame({"feature": [], "id": [], "vector": [], "state": []})
+    shards = [_trained_on(rng, n, nothing)[0] for n in (3, 9)]
+    old = spark.createDataFrame([("customer_id", 77, [1.0] * 4, [2.0] * 4), ("article_id", 1, [9.0] * 4, [9.0] * 4)], TW.EMBEDDINGS)
+    updates = spark.createDataFrame(pd.concat(shards), TW.UPDATES)
+    got = {(r["feature"], r["id"]): r["vector"] for r in TW.merged_embeddings(updates, old, embed_dim=4).collect()}
+    want = {("customer_id", 77): [1.0] * 4}
+    both = pd.concat(shards).dropna(subset="feature")
+    for key, rows in both.groupby(["feature", "id"]):
+        want[key] = np.average(np.stack(rows["vector"]), axis=0, weights=rows["weight"])
+    assert got.keys() == want.keys() and {len(x) for _, x in both.groupby(["feature", "id"])} == {1, 2}
+    for key in want:
+        np.testing.assert_allclose(got[key], want[key], rtol=1e-5, atol=1e-6)
+
+
+@pytest.mark.parametrize("shards", [1, 8])
+def test_training_learns_planted_clusters(spark, shards):
+    """Made-up shoppers buy within their own cluster: recall must beat the most popular items."""
+    rng = np.random.default_rng(6)
+    clusters, rows = 8, 6000
+    shopper = rng.integers(1, 241, rows)
+    article = 1 + (shopper % clusters) * 10 + np.minimum(rng.geometric(0.2, rows) - 1, 9)
+    pdf = pd.DataFrame(0, index=range(rows), columns=S.CATEGORICAL_FEATURES).assign(
+        customer_id=shopper, article_id=article, avg_price=0.0)
+    vocab = spark.createDataFrame([("customer_id", 240), ("article_id", 80)], "feature string, id long")
+    model = TW.two_tower_train(spark.createDataFrame(pdf), vocab, batch_size=128, lr=0.04, epochs=2, rounds=4,
+                               max_shard_rows=-(-rows // 4 // shards))
+    p = _whole_params(model)
+    ids = lambda feats, name, values: np.stack([values if f == name else 0 * values for f in feats], axis=1)
+    users = TW.user_vectors(p, ids(S.USER_FEATURES, "customer_id", np.arange(1, 241)))
+    items = TW.item_vectors(p, ids(S.ITEM_FEATURES, "article_id", np.arange(1, 81)), np.zeros(80, np.float32))
+    top = 1 + np.argsort(-(users @ items.T), axis=1)[:, :10]
+    recall = np.mean([a in top[u - 1] for u, a in zip(shopper, article)])
+    popular = pdf["article_id"].value_counts().index[:10]
+    assert recall > 2 * np.isin(article, popular).mean()
 
 
 def _brute_topk(q: np.ndarray, c: np.ndarray, cid: np.ndarray, k: int):
@@ -142,7 +185,7 @@ def test_tower_embed_matches_local_forward(spark, small_dir):
     enc = flow.encoded_rows(spark, small_dir).where(F.col("split") == "train").limit(50)
     local = enc.toPandas()
     got = TW.tower_embed(model, enc, "user", keep=list(S.USER_FEATURES)).toPandas()
-    want = TW.user_vectors(model.params, got[S.USER_FEATURES].to_numpy(dtype=np.int64))
+    want = TW.user_vectors(_whole_params(model), got[S.USER_FEATURES].to_numpy(dtype=np.int64))
     assert len(got) == len(local)
     np.testing.assert_allclose(np.stack(got["vector"].to_numpy()), want, rtol=1e-5, atol=1e-6)
 
@@ -191,7 +234,8 @@ def test_batch_recommend_matches_brute_force(spark, small_dir):
     enc = flow.encoded_rows(spark, small_dir)
     vocab = {(r["feature"], r["id"]): r["value"] for r in fitted_features(spark, small_dir).vocab.collect()}
     cands = TW.candidate_items(enc.where(F.col("split") == "train")).toPandas()
-    ivec = TW.item_vectors(model.params, cands[S.ITEM_FEATURES].to_numpy(dtype=np.int64),
+    params = _whole_params(model)
+    ivec = TW.item_vectors(params, cands[S.ITEM_FEATURES].to_numpy(dtype=np.int64),
                            cands["avg_price"].to_numpy(dtype=np.float32)).astype(np.float64)
     cid = cands["article_id"].to_numpy(dtype=np.int64)
     test = enc.where(F.col("split") == "test").select("_order.*", *[
@@ -201,7 +245,7 @@ def test_batch_recommend_matches_brute_force(spark, small_dir):
         firsts.setdefault(row["customer_id"], row)
     want = {}
     for user, row in firsts.items():
-        u = TW.user_vectors(model.params, np.array([[row[f"f_{c}"] for c in S.USER_FEATURES]],
+        u = TW.user_vectors(params, np.array([[row[f"f_{c}"] for c in S.USER_FEATURES]],
                                                    dtype=np.int64))[0].astype(np.float64)
         s = sum(ivec[:, d] * u[d] for d in range(len(u)))
         top = cid[np.lexsort((cid, -s))[:10]]
@@ -252,10 +296,11 @@ def test_holdout_evaluate_matches_brute_force(spark, small_dir):
     test = enc.where(F.col("split") == "test")
     cands = TW.candidate_items(test).toPandas()
     cid = cands["article_id"].to_numpy(dtype=np.int64)
-    ivec = TW.item_vectors(model.params, cands[S.ITEM_FEATURES].to_numpy(dtype=np.int64),
+    params = _whole_params(model)
+    ivec = TW.item_vectors(params, cands[S.ITEM_FEATURES].to_numpy(dtype=np.int64),
                            cands["avg_price"].to_numpy(dtype=np.float32)).astype(np.float64)
     rows = test.select(*S.USER_FEATURES, F.col("article_id").alias("target")).toPandas()
-    uvec = TW.user_vectors(model.params, rows[S.USER_FEATURES].to_numpy(dtype=np.int64)).astype(np.float64)
+    uvec = TW.user_vectors(params, rows[S.USER_FEATURES].to_numpy(dtype=np.int64)).astype(np.float64)
     where = {int(a): i for i, a in enumerate(cid)}
     hits, gains = [], []
     for u, t in zip(uvec, rows["target"].to_numpy(dtype=np.int64)):

@@ -79,6 +79,16 @@ def trained_model(spark: SparkSession, data_dir: str, batch_size: int = 16384,
         return _MODELS[key]
 
 
+def chosen_model(spark: SparkSession, data_dir: str) -> TW.TwoTowerModel:
+    """The best model of the grid, loaded from where training stored it."""
+    key = (*source_key(spark, data_dir), "chosen")
+    with _LOCK:
+        if key not in _MODELS:
+            path = train_and_select(spark, data_dir).first()["model_path"]
+            _MODELS[key] = TwoTowerModelStage.load(path).trained
+        return _MODELS[key]
+
+
 def two_tower_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the towers on the encoded train split; returns the per-round loss."""
     model = trained_model(spark, data_dir)
@@ -126,7 +136,8 @@ def in_batch_validate(spark: SparkSession, data_dir: str, model: TW.TwoTowerMode
     """Recall and NDCG at k ranking each valid row's item within its batch of rows."""
     model = model or trained_model(spark, data_dir)
     valid = encoded_rows(spark, data_dir).where(F.col("split") == "valid")
-    numbered = with_position(valid, [F.col("_order").asc()])
+    # An article sent twice gives rows that are equal but for their item features.
+    numbered = with_position(valid, [F.col(c).asc() for c in ("_order", *S.ITEM_FEATURES, "avg_price")])
     numbered = numbered.withColumn("batch", F.floor((F.col("pos") - 1) / batch_size))
     users = TW.tower_embed(model, numbered, "user", keep=["pos"], out_col="uvec")
     items = TW.tower_embed(model, numbered, "item", keep=["pos", "batch", "article_id"], out_col="ivec")
@@ -138,8 +149,8 @@ def in_batch_validate(spark: SparkSession, data_dir: str, model: TW.TwoTowerMode
 
 def holdout_evaluate(spark: SparkSession, data_dir: str, model: TW.TwoTowerModel | None = None,
                      k: int = TOP_K) -> DataFrame:
-    """Test recall and NDCG at k: each test row's item ranked among test items."""
-    model = model or trained_model(spark, data_dir)
+    """Test recall and NDCG at k of the chosen model: each test row's item ranked among test items."""
+    model = model or chosen_model(spark, data_dir)
     test = encoded_rows(spark, data_dir).where(F.col("split") == "test")
     # Rows equal in shopper features and target give the same rank: score each
     # such query once and count it as many times as it occurs.
@@ -196,14 +207,18 @@ def recommendations(spark: SparkSession, data_dir: str, model: TW.TwoTowerModel,
 
 
 def batch_recommend(spark: SparkSession, data_dir: str, model: TW.TwoTowerModel | None = None) -> DataFrame:
-    """Top-10 train items per shopper from the shopper's first test row."""
-    model = model or trained_model(spark, data_dir)
+    """Top-10 train items of the chosen model per shopper, from the shopper's first test row."""
+    model = model or chosen_model(spark, data_dir)
     return recommendations(spark, data_dir, model).select("user_id", "items", "target")
 
 
 def grid_search(spark: SparkSession, data_dir: str, batch_sizes: list[int] | None = None,
                 learning_rates: list[float] | None = None, run_dir: str | None = None) -> DataFrame:
-    """Train every grid point, store each model and record its validation metrics."""
+    """Train every grid point, store each model and record its validation metrics.
+
+    A model is stored as soon as it is trained, so one that fails later costs
+    no earlier one.  The metrics are stored beside the models.
+    """
     run_dir = run_dir or new_run_dir(spark, "grid")
     enc = encoded_rows(spark, data_dir)
     estimator = TwoTower().setVocabulary(fitted_features(spark, data_dir).vocab)
@@ -211,11 +226,9 @@ def grid_search(spark: SparkSession, data_dir: str, batch_sizes: list[int] | Non
               .addGrid(estimator.batchSize, batch_sizes or BATCH_SIZES)
               .addGrid(estimator.learningRate, learning_rates or LEARNING_RATES)
               .build())
-    fitted = dict(estimator.fitMultiple(enc.where(F.col("split") == "train"), points))
     rows = []
-    for idx, point in enumerate(points):
-        bs, lr = point[estimator.batchSize], point[estimator.learningRate]
-        stage = fitted[idx]
+    for idx, stage in estimator.fitMultiple(enc.where(F.col("split") == "train"), points):
+        bs, lr = points[idx][estimator.batchSize], points[idx][estimator.learningRate]
         pj = params_json(bs, lr)
         path = os.path.join(run_dir, "models", model_key_of(pj))
         stage.write().overwrite().save(path)
@@ -225,16 +238,20 @@ def grid_search(spark: SparkSession, data_dir: str, batch_sizes: list[int] | Non
         ndcg = float(m["ndcg"]) if m and m["ndcg"] is not None else None
         rows.append((idx, pj, model_key_of(pj), "recall_at_10", rec, path))
         rows.append((idx, pj, model_key_of(pj), "ndcg_at_10", ndcg, path))
-    return spark.createDataFrame(rows, "grid_index int, params_json string, model_key string, "
-                                       "metric_name string, metric_value double, model_path string")
+    metrics = spark.createDataFrame(rows, "grid_index int, params_json string, model_key string, "
+                                          "metric_name string, metric_value double, model_path string")
+    return save_table(metrics, os.path.join(run_dir, "validation_metrics"))
+
+
+def best_point(metrics: DataFrame) -> DataFrame:
+    """The grid point of highest recall at 10; without validation rows, the first one."""
+    return (metrics.where(F.col("metric_name") == "recall_at_10")
+            .orderBy(F.col("metric_value").desc_nulls_last(), F.col("grid_index").asc()).limit(1))
 
 
 def train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the grid, keep its metrics and pick the best point by recall@10."""
-    metrics = grid_search(spark, data_dir)
-    best = (metrics.where((F.col("metric_name") == "recall_at_10") & F.col("metric_value").isNotNull())
-            .orderBy(F.col("metric_value").desc(), F.col("grid_index").asc()).limit(1))
-    return best
+    return best_point(grid_search(spark, data_dir))
 
 
 def logged_predictions(spark: SparkSession, data_dir: str, preds: DataFrame) -> DataFrame:
@@ -251,7 +268,7 @@ def logged_predictions(spark: SparkSession, data_dir: str, preds: DataFrame) ->
 
 def recommend_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve top-10 items per test row, keep one per shopper, write the prediction log."""
-    model = trained_model(spark, data_dir)
+    model = chosen_model(spark, data_dir)
     log = logged_predictions(spark, data_dir, recommendations(spark, data_dir, model))
     path = os.path.join(new_run_dir(spark, "recommend"), "prediction_log")
     log.write.mode("overwrite").json(path)
@@ -282,9 +299,7 @@ def recsys_flow_run(spark: SparkSession, data_dir: str, run_dir: str | None = No
     labelled = _step(p("splits"), lambda: labelled_rows(spark, data_dir))
     write_splits(labelled, p("splits_by_name"))
     metrics = _step(p("grid"), lambda: grid_search(spark, data_dir, run_dir=run_dir))
-    best = (metrics.where(F.col("metric_name") == "recall_at_10")
-            .orderBy(F.col("metric_value").desc_nulls_last(), F.col("grid_index").asc()).first())
-    model = TwoTowerModelStage.load(best["model_path"]).trained
+    model = TwoTowerModelStage.load(best_point(metrics).first()["model_path"]).trained
     _step(p("test_metrics"), lambda: holdout_evaluate(spark, data_dir, model))
     firsts = _step(p("predictions"), lambda: recommendations(spark, data_dir, model))
     if not is_complete(spark, p("prediction_log")):
