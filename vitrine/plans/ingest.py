@@ -34,10 +34,15 @@ def image_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.feed_fields(read_table(spark, data_dir, "image_feed"), S.IMAGE_COLUMNS)
 
 
-def purchase_fields(messages: DataFrame) -> DataFrame:
-    """Decode purchase messages; copies of one offset count once."""
-    unique = messages.dropDuplicates(["msg_offset"])
-    return D.message_fields(unique, S.TRANSACTION_COLUMNS, keep=["msg_offset"])
+def decoded_purchases(messages: DataFrame, keys: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Decode purchase messages; copies, which are equal in ``keys``, count once.
+
+    Only rejects keep their text, and copies are removed after decoding, so
+    message texts are not shuffled.
+    """
+    keep = [*keys, *(keep or [])]
+    decoded = D.decode_purchases(D.message_fields(messages, S.TRANSACTION_COLUMNS, keep=keep), keep)
+    return decoded.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw"))).dropDuplicates(keys)
 
 
 def ingest_articles(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
@@ -55,7 +60,7 @@ def ingest_images(spark: SparkSession, data_dir: str, out: str,
 
 def ingest_purchases(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
     messages = read_table(spark, data_dir, "purchase_messages")
-    return D.store_outcomes(D.decode_purchases(purchase_fields(messages)), out, keys=["msg_offset"])
+    return D.store_outcomes(decoded_purchases(messages, ["msg_offset"]), out, keys=["msg_offset"])
 
 
 def article_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

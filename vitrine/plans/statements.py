@@ -393,3 +393,31 @@ INSPECTOR_SEARCH_SQL = (
     + "SELECT request_id, rank, score, target_item, predicted_item, product_type, "
       "'<img src=\"' || target_image_url || '\" height=\"100\">' AS target_image, "
       "'<img src=\"' || predicted_image_url || '\" height=\"100\">' AS predicted_image FROM ranked")
+
+PURCHASE_OUTCOMES_SQL = (
+    _with(*_CHAIN).rstrip() + ", arrivals AS (SELECT DISTINCT msg_offset, CAST(ingest_ts AS DATE) AS arrival_date FROM purchase_messages), "
+    "marked AS (SELECT a.arrival_date, CASE WHEN t.msg_offset IS NULL THEN 'rejected' "
+    "WHEN t.article_id IS NULL OR t.article_id NOT IN (SELECT article_id FROM typed_articles WHERE article_id IS NOT NULL) "
+    "THEN 'unknown_article' "
+    "WHEN t.customer_id IS NULL OR t.customer_id NOT IN (SELECT customer_id FROM typed_customers WHERE customer_id IS NOT NULL) "
+    "THEN 'unknown_customer' "
+    "WHEN t.customer_id NOT IN (SELECT customer_id FROM frequent) THEN 'infrequent_customer' ELSE 'kept' END AS outcome "
+    "FROM arrivals a LEFT JOIN typed_transactions t USING (msg_offset)) "
+    "SELECT arrival_date, outcome, count(*)::BIGINT AS messages FROM marked GROUP BY ALL")
+POPULARITY_BASELINE_SQL = (
+    _with(*_LAB).rstrip() + ", top AS (SELECT article_id, row_number() OVER (ORDER BY count(*) DESC, article_id) AS rank "
+    "FROM labelled WHERE split = 'train' GROUP BY article_id QUALIFY rank <= 10), "
+    "ranked AS (SELECT l.product_group_name, top.rank, CASE WHEN l.customer_id IN (SELECT customer_id FROM labelled "
+    "WHERE split = 'train') THEN 'known' ELSE 'new' END AS shopper "
+    "FROM labelled l LEFT JOIN top USING (article_id) WHERE split = 'test'), "
+    "sliced AS (SELECT 'all' AS slice, 'all' AS value, rank FROM ranked "
+    "UNION ALL SELECT 'product_group', product_group_name, rank FROM ranked "
+    "UNION ALL SELECT 'shopper', shopper, rank FROM ranked) "
+    "SELECT slice, value, count(*)::BIGINT AS test_rows, avg(CASE WHEN rank IS NULL THEN 0.0 ELSE 1.0 END)::DOUBLE AS recall, "
+    "avg(CASE WHEN rank IS NULL THEN 0.0 ELSE 1.0 / log2(rank + 1) END)::DOUBLE AS ndcg FROM sliced GROUP BY ALL")
+ALSO_BOUGHT_SQL = (
+    _with(*_CHAIN[:-1]).rstrip() + ", pairs AS (SELECT DISTINCT customer_id, article_id FROM interactions), "
+    "shared AS (SELECT a.article_id, b.article_id AS also_article_id, count(*)::BIGINT AS shared_customers "
+    "FROM pairs a JOIN pairs b ON a.customer_id = b.customer_id AND a.article_id <> b.article_id GROUP BY ALL) "
+    "SELECT article_id, CAST(row_number() OVER (PARTITION BY article_id ORDER BY shared_customers DESC, also_article_id) "
+    "AS INTEGER) AS rank, also_article_id, shared_customers FROM shared QUALIFY rank <= 10")

@@ -138,8 +138,8 @@ def decode_images(fields: DataFrame, base_url: str) -> DataFrame:
                         S.IMAGE_COLUMNS)
 
 
-def decode_purchases(fields: DataFrame) -> DataFrame:
-    """Typed purchases keyed by ``msg_offset``.
+def decode_purchases(fields: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed purchases with the columns of ``keep``, by default ``msg_offset``.
 
     ``t_dat`` must be a yyyy-MM-dd date, ids whole numbers in int range and
     ``price`` a finite decimal kept to 20 places; present but unreadable
@@ -155,7 +155,7 @@ def decode_purchases(fields: DataFrame) -> DataFrame:
               (bad_article, "article_id is not a whole number"),
               (bad_price, "price is not a finite decimal"),
               (bad_channel, "sales_channel_id is not a whole number")]
-    return _with_reason(fields, typed, errors, S.TRANSACTION_COLUMNS, keep=["msg_offset"])
+    return _with_reason(fields, typed, errors, S.TRANSACTION_COLUMNS, keep=keep or ["msg_offset"])
 
 
 def split_outcomes(decoded: DataFrame, keys: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
