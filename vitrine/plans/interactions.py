@@ -17,11 +17,14 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.catalogue import current_tables, publish
 from vitrine.operators import interactions as I
 from vitrine.operators.ordering import asc_nulls_last, purchase_order, with_position
 from vitrine.plans import ingest as G
 from vitrine.session import new_run_dir, save_table
+from vitrine.sources.decode import ACCEPTED, OUTCOME
 
+BUILT = ["articles", "customers", "images", "transactions", "article_metadata", "expanded", "interactions", "filtered"]
 FEEDS = "{article_feed,customer_feed,image_feed,purchase_messages}.parquet"
 
 _PREPARED: dict[tuple, InteractionTables] = {}
@@ -87,9 +90,32 @@ def prepared(spark: SparkSession, data_dir: str) -> InteractionTables:
 
 
 def interaction_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole ingest job; returns the filtered interaction table."""
+    """Whole ingest job; returns the filtered interaction table.
+
+    Once all tables are stored they replace those of an earlier build, for
+    readers of ``built_tables``.
+    """
     out = new_run_dir(spark, "interaction-build")
-    return InteractionTables(spark, data_dir, out)["filtered"]
+    tables = InteractionTables(spark, data_dir, out)
+    filtered = tables["filtered"]
+    publish(spark, {build_of(data_dir): {name: os.path.join(out, name) for name in BUILT}})
+    return filtered
+
+
+def build_of(data_dir: str) -> str:
+    """Name of the collection of tables that are built from the feeds in ``data_dir``."""
+    return f"interaction tables of {data_dir}"
+
+
+def built_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The eight tables of the last complete build by name; none if there was no build."""
+    tables = {}
+    for name, path in current_tables(spark, build_of(data_dir)).items():
+        table = spark.read.parquet(path)
+        if OUTCOME in table.columns:
+            table = table.where(F.col(OUTCOME) == ACCEPTED).drop("raw", "reason", OUTCOME)
+        tables[name] = table
+    return tables
 
 
 def article_image_join(spark: SparkSession, data_dir: str) -> DataFrame:

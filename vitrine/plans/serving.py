@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.catalogue import current_tables, publish
 from vitrine.functions.scalars import image_tag as tag, normalize_query
 from vitrine.operators import predictions as PR
 from vitrine.operators import runs as RU
@@ -22,6 +23,10 @@ from vitrine.plans.training_data import labelled_rows, training_extract
 from vitrine.session import new_run_dir, read_table, save_table
 
 
+INSPECTION_ROWS = ("run_id string, pos int, user_id string, target_item string, predicted_item string, "
+                   "target_image_url string, predicted_image_url string, product_type string")
+
+
 def _stand_in(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     labelled = labelled_rows(spark, data_dir)
     preds = PR.popularity_predictions(labelled)
@@ -143,20 +148,43 @@ def similarity_search(spark: SparkSession, data_dir: str, head: DataFrame | None
     return ranked.select("request_id", "rank", "pos", "user_id", "score")
 
 
-def inspection_store(spark: SparkSession, data_dir: str, run_id: str) -> str:
-    """Folder holding the inspection rows of ``run_id``."""
-    return os.path.join(new_run_dir(spark, "run-outputs"), run_id, "inspection")
+def run_outputs(run_id: str) -> str:
+    """Name of the collection that holds what run ``run_id`` stored."""
+    return f"outputs of run {run_id}"
+
+
+def store_inspection(spark: SparkSession, rows: DataFrame, run_id: str) -> DataFrame:
+    """Store inspection rows as the output of ``run_id``, in place of any earlier ones."""
+    path = os.path.join(new_run_dir(spark, "run-outputs"), "inspection")
+    stored = save_table(rows, path)
+    publish(spark, {run_outputs(run_id): {"inspection": path}})
+    return stored
+
+
+def latest_run_scan(spark: SparkSession, runs: DataFrame) -> DataFrame:
+    """The inspection rows that the latest successful run in ``runs`` stored, with its ``run_id``.
+
+    Without a successful run there are none, and likewise if that run has
+    stored nothing: an older run's rows never take their place.
+    """
+    latest = RU.latest_run_pick(runs).first()
+    path = latest and current_tables(spark, run_outputs(latest["run_id"])).get("inspection")
+    if not path:
+        return spark.createDataFrame([], INSPECTION_ROWS)
+    return spark.read.parquet(path).select(F.lit(latest["run_id"]).alias("run_id"), "pos", *PR.INSPECTION_COLUMNS)
 
 
 def inspector_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole inspector job: the latest run's inspection rows, filtered, ranked, tagged."""
+    """Whole inspector job: the latest run's inspection rows, filtered, ranked, tagged.
+
+    The run's rows are exported first, as its flow does, and then loaded
+    like in any later session.
+    """
     runs = read_table(spark, data_dir, "model_runs")
     latest = RU.latest_run_pick(runs).first()
-    if latest is None:
-        head = inspection_head(spark, data_dir).limit(0)
-    else:
-        head = save_table(inspection_head(spark, data_dir),
-                          inspection_store(spark, data_dir, latest["run_id"]))
+    if latest is not None:
+        store_inspection(spark, inspection_head(spark, data_dir), latest["run_id"])
+    head = latest_run_scan(spark, runs).drop("run_id")
     ranked = similarity_search(spark, data_dir, head)
     rows = head.select("pos", "target_item", "predicted_item", "product_type",
                        tag(F.col("target_image_url")).alias("target_image"),
@@ -213,6 +241,5 @@ def inspection_export(spark: SparkSession, data_dir: str) -> DataFrame:
                             out_col="image_vectors")
     latest = RU.latest_run_pick(read_table(spark, data_dir, "model_runs")).first()
     run_id = latest["run_id"] if latest is not None else "unnamed-run"
-    stored = save_table(table.select("pos", *PR.INSPECTION_COLUMNS, "image_vectors"),
-                        inspection_store(spark, data_dir, run_id))
+    stored = store_inspection(spark, table.select("pos", *PR.INSPECTION_COLUMNS, "image_vectors"), run_id)
     return stored.select(*PR.INSPECTION_COLUMNS, "image_vectors")
