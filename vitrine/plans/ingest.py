@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitrine import schemas as S
 from vitrine.session import new_run_dir, read_table
 from vitrine.sources import decode as D
-from vitrine.sources.topics import json_messages, route_feeds
+from vitrine.sources.topics import MESSAGE_KEY, Transport, json_messages, read_topic, route_feeds
 
 DEFAULT_BASE_URL = "https://img.example/"
 
@@ -63,6 +63,12 @@ def ingest_purchases(spark: SparkSession, data_dir: str, out: str) -> tuple[Data
     return D.store_outcomes(decoded_purchases(messages, ["msg_offset"]), out, keys=["msg_offset"])
 
 
+def ingest_topic(spark: SparkSession, topic: str, transport: Transport, out: str) -> tuple[DataFrame, DataFrame]:
+    """Purchases of every partition of a topic from its earliest offset, and the rejects."""
+    decoded = decoded_purchases(read_topic(spark, topic, transport), MESSAGE_KEY)
+    return D.store_outcomes(decoded, out, keys=MESSAGE_KEY)
+
+
 def article_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed article table; unreadable numbers go to the rejects folder beside it."""
     table, _ = ingest_articles(spark, data_dir, os.path.join(new_run_dir(spark, "articles"), "articles"))

@@ -20,6 +20,11 @@ FEED_TOPICS = {"articles": "articles_topic", "customers": "customers_topic",
                "images": "images_topic", "transactions": "transactions_topic"}
 
 
+# A message is identified by its partition and its offset there; offsets repeat across partitions.
+MESSAGE_KEY = ["topic_partition", "partition_offset"]
+TOPIC_SCHEMA = "topic string, topic_partition int, partition_offset long, ingest_ts timestamp, value string"
+
+
 @dataclass
 class Transport:
     """Where topics live: ``kafka`` (options incl. bootstrap servers) or ``parquet`` (path)."""
@@ -63,9 +68,7 @@ def publish(messages: DataFrame, transport: Transport) -> None:
 
 
 def _kafka_columns(df: DataFrame) -> DataFrame:
-    """Message columns; ``msg_offset`` holds the partition in its upper 16 bits, since offsets repeat across partitions."""
-    return df.select((F.shiftleft(F.col("partition").cast("long"), 48) + F.col("offset")).alias("msg_offset"),
-                     F.col("partition").alias("topic_partition"),
+    return df.select(F.col("partition").alias("topic_partition"), F.col("offset").alias("partition_offset"),
                      F.col("timestamp").alias("ingest_ts"),
                      F.col("value").cast("string").alias("value"))
 
@@ -78,11 +81,11 @@ def read_topic(spark: SparkSession, topic: str, transport: Transport) -> DataFra
               .option("endingOffsets", "latest").load())
         return _kafka_columns(df)
     return (spark.read.format(transport.format).load(transport.path)
-            .where(F.col("topic") == topic).select("value"))
+            .where(F.col("topic") == topic).drop("topic"))
 
 
 def stream_topic(spark: SparkSession, topic: str, transport: Transport,
-                 schema: str = "topic string, value string",
+                 schema: str = TOPIC_SCHEMA,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """All messages of ``topic`` as a stream from the earliest offset."""
     if transport.format == "kafka":

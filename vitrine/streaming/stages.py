@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrine import schemas as S
 from vitrine.operators.interactions import KEY
 from vitrine.sources import decode as D
+from vitrine.sources.topics import MESSAGE_KEY, Transport, stream_topic
 
 MESSAGE_SCHEMA = "msg_offset bigint, topic_partition int, ingest_ts timestamp, value string"
 
@@ -53,8 +54,12 @@ def read_messages(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def decoded_purchases(messages: DataFrame, replay_window: str | None = None) -> DataFrame:
-    """Decode a purchase message stream, each offset once across restarts.
+def decoded_purchases(messages: DataFrame, replay_window: str | None = None,
+                      keys: list[str] | None = None) -> DataFrame:
+    """Decode a purchase message stream, each message once across restarts.
+
+    ``keys`` identify a message, by default its ``msg_offset``.  Only rejects
+    keep their text.
 
     By default every offset seen stays in the de-duplication state, which
     is exact but grows with the log.  ``replay_window`` (e.g. ``"6 hours"``)
@@ -64,12 +69,14 @@ def decoded_purchases(messages: DataFrame, replay_window: str | None = None) ->
     time lags the newest one by more than the window would be dropped too,
     so the window must exceed the spread of arrival times across partitions.
     """
+    keys = keys or ["msg_offset"]
     if replay_window:
         unique = (messages.withWatermark("ingest_ts", replay_window)
-                  .dropDuplicatesWithinWatermark(["msg_offset"]))
+                  .dropDuplicatesWithinWatermark(keys))
     else:
-        unique = messages.dropDuplicates(["msg_offset"])
-    return D.decode_purchases(D.message_fields(unique, S.TRANSACTION_COLUMNS, keep=["msg_offset"]))
+        unique = messages.dropDuplicates(keys)
+    decoded = D.decode_purchases(D.message_fields(unique, S.TRANSACTION_COLUMNS, keep=keys), keys)
+    return decoded.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw")))
 
 
 def with_outcome(decoded: DataFrame) -> DataFrame:
@@ -82,17 +89,29 @@ def start_purchase_ingest(spark: SparkSession, source: str, out: str, checkpoint
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append typed purchases and rejects (partitioned by outcome) as messages arrive."""
     messages = read_messages(spark, source, max_files_per_trigger)
-    decoded = with_outcome(decoded_purchases(messages, replay_window))
+    return start_message_ingest(messages, out, checkpoint, trigger, replay_window)
+
+
+def start_topic_ingest(spark: SparkSession, topic: str, transport: Transport, out: str, checkpoint: str,
+                       trigger: str = "available", max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """``start_purchase_ingest`` for a topic whose offsets are unique only within a partition."""
+    messages = stream_topic(spark, topic, transport, max_files_per_trigger=max_files_per_trigger)
+    return start_message_ingest(messages, out, checkpoint, trigger, keys=MESSAGE_KEY)
+
+
+def start_message_ingest(messages: DataFrame, out: str, checkpoint: str, trigger: str = "available",
+                         replay_window: str | None = None, keys: list[str] | None = None) -> StreamingQuery:
+    decoded = with_outcome(decoded_purchases(messages, replay_window, keys))
     writer = (decoded.writeStream.format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint).partitionBy(D.OUTCOME).outputMode("append"))
     return _run(writer, trigger, "purchase_ingest")
 
 
-def read_ingested(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
-    """(transactions, rejects) written by ``start_purchase_ingest``."""
-    df = spark.read.parquet(out)
-    table = df.where(F.col(D.OUTCOME) == D.ACCEPTED).select("msg_offset", *S.TRANSACTION_COLUMNS)
-    rejects = df.where(F.col(D.OUTCOME) == D.REJECTED).select("msg_offset", "raw", "reason")
+def read_ingested(spark: SparkSession, out: str, keys: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(transactions, rejects) written by ``start_purchase_ingest`` or ``start_topic_ingest``."""
+    df, keys = spark.read.parquet(out), keys or ["msg_offset"]
+    table = df.where(F.col(D.OUTCOME) == D.ACCEPTED).select(*keys, *S.TRANSACTION_COLUMNS)
+    rejects = df.where(F.col(D.OUTCOME) == D.REJECTED).select(*keys, "raw", "reason")
     return table, rejects
 
 
