@@ -137,12 +137,14 @@ def bucket_links(nodes: DataFrame, tables: int, least_cosine: float) -> DataFram
 
     A bucket of many vectors is cut into blocks, and each pair of blocks is a
     task's group of its own, so a group is bounded however many close vectors
-    there are.
+    there are.  Crowded buckets are few; stored, their table has a known size,
+    so the vectors needn't move to join it.
     """
     key = ["label", "size", "table", "bucket"]
     cells = nodes.select("*", F.posexplode("buckets").alias("table", "bucket"))
-    crowded = (cells.groupBy(*key).count().where(F.col("count") > BLOCK_ROWS)
-               .select(*key, F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")))
+    crowded = save_table(cells.groupBy(*key).count().where(F.col("count") > BLOCK_ROWS)
+                         .select(*key, F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")),
+                         new_run_dir(nodes.sparkSession, "crowded-buckets"))
     blocks = F.coalesce("blocks", F.lit(1))
     pairs = (cells.join(crowded, key, "left")
              .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
