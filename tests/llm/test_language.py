@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from vitrine.llm import language
 
 PARTS = {"aa": ["ka", "lo", "mi"], "bb": ["ße", "üt", "onn"], "cc": ["qu", "éa", "lo"]}
@@ -34,3 +37,16 @@ def test_nothing_to_learn_from(spark):
     found, predicted, _ = language.predict(spark.createDataFrame([(1, "abc")], "id int, text string"),
                                            language.train(none))
     assert [r[predicted] for r in found.collect()] == ["und"]
+
+
+def test_rare_language_keeps_its_counts(spark):
+    """Made-up languages: three large ones fill any common ranking, the rare one has 12 short texts."""
+    rng = np.random.default_rng(1)
+    word = lambda letters: "".join(rng.choice(list(letters), 5))
+    vocabularies = {name: [word(letters) for _ in range(200)]
+                    for name, letters in (("a", "abcde"), ("b", "fghij"), ("c", "klmno"), ("rare", "pqrst"))}
+    text = lambda name: " ".join(rng.choice(vocabularies[name], 30))
+    rows = [(text(name), name) for name in "abc" for _ in range(300)] + [(text("rare"), "rare") for _ in range(12)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), most_codes=2000)
+    found, chance = model.predict(pa.array([text("rare") for _ in range(20)] + [text("a")]))
+    assert found == ["rare"] * 20 + ["a"] and min(chance) > 0.9

@@ -12,11 +12,12 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import free_name, run_codes, text_slices, window_codes
+from vitrine.llm.words import free_name, returning_memory, run_codes, text_slices, window_codes
 
 UNKNOWN = "und"
 LONGEST = 4
@@ -60,14 +61,16 @@ def gram_codes(points: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple
 class LanguageModel:
     """Log frequencies per language of word codes (kind 0) and of n-gram codes by size."""
 
-    def __init__(self, languages: list[str], counts: dict[int, dict[int, np.ndarray]], totals: dict) -> None:
+    def __init__(self, languages: list[str], kinds: np.ndarray, codes: np.ndarray, counts: np.ndarray,
+                 totals: np.ndarray) -> None:
+        """``counts`` has a row for each code and a column for each language, ``totals`` a row for each kind."""
         self.languages = languages
         self.tables = {}
         for kind in range(LONGEST + 1):
-            codes = np.array(sorted(counts.get(kind, {})), np.uint64)
-            rows = np.array([counts[kind][int(c)] for c in codes], float).reshape(len(codes), len(languages))
-            total = np.array(totals.get(kind, np.zeros(len(languages))), float) + SMOOTHING * (len(codes) + 1)
-            self.tables[kind] = codes, np.log((rows + SMOOTHING) / total), np.log(SMOOTHING / total)
+            own = np.flatnonzero(kinds == kind)
+            own = own[np.argsort(codes[own])]
+            total = totals[kind] + SMOOTHING * (len(own) + 1)
+            self.tables[kind] = codes[own], np.log((counts[own] + SMOOTHING) / total), np.log(SMOOTHING / total)
 
     def known(self, kind: int, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         table = self.tables[kind][0]
@@ -113,13 +116,16 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", most_
           most_codes: int = KEPT_CODES) -> LanguageModel:
     """Learn from about ``most_texts`` of the labelled rows, whole texts, picked by hash.
 
-    Rows with a NULL language teach nothing.  The words and n-grams seen most
-    often are kept, ``most_codes`` in all.
+    Rows with a NULL language teach nothing.  Each language has an equal share
+    of the ``most_codes`` words and n-grams that are kept, those it has most
+    often, so a rare language keeps as many as a common one.  A kept code has
+    its counts in all languages.
     """
     rows = labelled.where(F.col(language).isNotNull()).select(F.col(language).alias("lang"), F.col(text).alias("text"))
     share = min(1.0, most_texts / max(1, rows.count()))
     rows = rows.where(F.xxhash64("text") <= int(share * (1 << 64)) - (1 << 63) - 1)
 
+    @returning_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = np.array([str(x) for x in batch.column(0).to_pylist()], object)
@@ -138,14 +144,17 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", most_
               .groupBy("lang", "kind", "code").agg(F.sum("n").alias("n")).checkpoint())
     languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
     place = {name: k for k, name in enumerate(languages)}
-    totals = {kind: np.zeros(len(languages)) for kind in range(LONGEST + 1)}
+    totals = np.zeros((LONGEST + 1, len(languages)))
     for r in counts.groupBy("lang", "kind").agg(F.sum("n").alias("n")).collect():
-        totals[r["kind"]][place[r["lang"]]] = r["n"]
-    kept: dict[int, dict[int, np.ndarray]] = {}
-    often = counts.where("n > 1").orderBy(F.desc("n"), "kind", "code", "lang").limit(most_codes)
-    for lang, kind, code, n in often.toPandas().itertuples(index=False):
-        kept.setdefault(kind, {}).setdefault(code % (1 << 64), np.zeros(len(languages)))[place[lang]] = n
-    return LanguageModel(languages, kept, totals)
+        totals[r["kind"], place[r["lang"]]] = r["n"]
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "kind", "code"))
+    often = (counts.withColumn("rank", rank).where(F.col("rank") <= most_codes // max(1, len(languages)))
+             .select("kind", "code").distinct())
+    kept = (counts.join(often, ["kind", "code"]).groupBy("kind", "code")
+            .agg(*[F.coalesce(F.sum(F.when(F.col("lang") == name, F.col("n"))), F.lit(0)).alias(f"n_{k}")
+                   for k, name in enumerate(languages)])).toPandas() if languages else pd.DataFrame({"kind": [], "code": []})
+    return LanguageModel(languages, kept["kind"].to_numpy(), kept["code"].to_numpy(np.int64).view(np.uint64),
+                         kept.drop(columns=["kind", "code"]).to_numpy(float), totals)
 
 
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> tuple[DataFrame, str, str]:
@@ -157,6 +166,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> tuple[
     names = [free_name(docs.columns, "lang_pred"), free_name(docs.columns, "lang_score")]
     column = docs.columns.index(text)
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, part in text_slices(batch.column(column)):

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.words import distinct, mixed, shingle_sets, split_words, text_slices
+from vitrine.llm.words import distinct, mixed, returning_memory, shingle_sets, split_words, text_slices
 from vitrine.session import new_run_dir, save_table
 
 SHINGLE_WORDS = 5
@@ -41,7 +41,7 @@ PERCENT = 75
 FREQUENCY_BITS = 22
 MEMBER_BITS = 24
 SINGLE_MATCHES = 3
-BLOCK_CELLS = 1_500_000
+BLOCK_CELLS = 500_000
 CELL = ("shingle", "set_code", "n", "place")
 HEADS = tuple(f"head_{k}" for k in range(SINGLE_MATCHES))
 
@@ -61,6 +61,7 @@ def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
     The table has the same size for any corpus.  Tasks count on their own and
     their tables, compressed since most counts are small, are added in a tree.
     """
+    @returning_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << FREQUENCY_BITS, np.uint32)
         for batch in batches:
@@ -91,6 +92,7 @@ def incidence(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs.select(text), size))
     others = [c for c in docs.columns if c != text]
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level, seen = frequencies.value, set()
         for batch in batches:
@@ -119,6 +121,7 @@ def incidence(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
 
 def _members(codes: DataFrame) -> Broadcast:
     """A table of fixed size that has a bit for every code of a column, and for few others."""
+    @returning_memory
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         present = np.zeros(1 << MEMBER_BITS, bool)
         for batch in batches:
@@ -154,6 +157,7 @@ def shared_cells(rows: DataFrame, percent: int) -> DataFrame:
     cells = rows.agg(F.sum(F.size("rarest"))).first()[0] or 0
     blocks = max(1, -(-cells // BLOCK_CELLS))
 
+    @returning_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets, sizes = (batch.column(k).to_numpy() for k in (0, 1))
@@ -166,14 +170,15 @@ def shared_cells(rows: DataFrame, percent: int) -> DataFrame:
             order = np.argsort(block, kind="stable")
             ends = np.searchsorted(block[order], np.arange(blocks + 1, dtype=np.uint64))
             packed = []
-            for k in range(blocks):
+            for k in np.flatnonzero(np.diff(ends)):
                 own = order[ends[k]:ends[k + 1]]
                 counts = np.bincount(owner[own], minlength=len(sets))
                 used = np.flatnonzero(counts)
                 packed.append((k, *(x.tobytes() for x in (
                     sets[used], sizes[used].astype(np.uint32), counts[used].astype(np.uint32),
                     shingles[own], place[own]))))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*packed)], names=names)
+            if packed:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*packed)], names=names)
 
     def match(block: pa.Table) -> pa.Table:
         sets, sizes, counts, shingles, place = (
@@ -202,6 +207,7 @@ def shared_cells(rows: DataFrame, percent: int) -> DataFrame:
 
 def _whole_sets(docs: DataFrame, text: str, size: int, members: Broadcast) -> DataFrame:
     """(set_code, n, shingles) of the sets marked in ``members``, computed anew from the texts."""
+    @returning_memory
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         present, seen = np.resize(np.unpackbits(members.value), 1 << MEMBER_BITS), set()
         for batch in batches:
@@ -223,6 +229,7 @@ def _whole_sets(docs: DataFrame, text: str, size: int, members: Broadcast) -> Da
 
 def _rarest_parts(rows: DataFrame, members: Broadcast) -> DataFrame:
     """(set_code, n, shingles) with the stored rarest shingles of the sets marked in ``members``."""
+    @returning_memory
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         present = np.resize(np.unpackbits(members.value), 1 << MEMBER_BITS).astype(bool)
         for batch in batches:
@@ -245,6 +252,7 @@ def _compared(pairs: DataFrame, sets: Callable[[Broadcast], DataFrame],
     wanted = (pairs.select(F.col("a").alias("set_code"), F.col("b").alias("head"))
               .unionByName(pairs.select(F.col("b").alias("set_code"), F.col("b").alias("head"))).distinct().checkpoint())
 
+    @returning_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head, own, own_n = None, None, 0
         for batch in batches:

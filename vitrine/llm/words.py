@@ -8,7 +8,8 @@ words, like empty ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -47,6 +48,22 @@ def mixed(codes: np.ndarray) -> np.ndarray:
 BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
+def returning_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``task``, which in the end gives the memory that it has freed back to the system.
+
+    Python workers live on between tasks, and what their allocators keep for
+    later is missing in the executor's JVM.
+    """
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return run
+
+
 class Words(NamedTuple):
     """Words of a slice of texts: text i has words ``bounds[i]:bounds[i + 1]``."""
 
