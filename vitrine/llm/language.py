@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import free_name, returning_memory, run_codes, text_slices, window_codes
+from vitrine.llm.words import (free_name, return_memory, returning_memory, run_codes, text_slices,
+                               window_codes)
 
 UNKNOWN = "und"
 LONGEST = 4
@@ -70,7 +71,8 @@ class LanguageModel:
             own = np.flatnonzero(kinds == kind)
             own = own[np.argsort(codes[own])]
             total = totals[kind] + SMOOTHING * (len(own) + 1)
-            self.tables[kind] = codes[own], np.log((counts[own] + SMOOTHING) / total), np.log(SMOOTHING / total)
+            logs = np.log((counts[own] + SMOOTHING) / total).astype(np.float32)
+            self.tables[kind] = codes[own], logs, np.log(SMOOTHING / total)
 
     def known(self, kind: int, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         table = self.tables[kind][0]
@@ -151,7 +153,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", most_
     often = (counts.withColumn("rank", rank).where(F.col("rank") <= most_codes // max(1, len(languages)))
              .select("kind", "code").distinct())
     kept = (counts.join(often, ["kind", "code"]).groupBy("kind", "code")
-            .agg(*[F.coalesce(F.sum(F.when(F.col("lang") == name, F.col("n"))), F.lit(0)).alias(f"n_{k}")
+            .agg(*[F.coalesce(F.sum(F.when(F.col("lang") == name, F.col("n"))), F.lit(0)).cast("double").alias(f"n_{k}")
                    for k, name in enumerate(languages)])).toPandas() if languages else pd.DataFrame({"kind": [], "code": []})
     return LanguageModel(languages, kept["kind"].to_numpy(), kept["code"].to_numpy(np.int64).view(np.uint64),
                          kept.drop(columns=["kind", "code"]).to_numpy(float), totals)
@@ -163,6 +165,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> tuple[
     Texts that are NULL or have no letters get ``und`` and 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    return_memory()
     names = [free_name(docs.columns, "lang_pred"), free_name(docs.columns, "lang_score")]
     column = docs.columns.index(text)
 

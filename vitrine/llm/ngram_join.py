@@ -33,7 +33,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.words import distinct, mixed, returning_memory, shingle_sets, split_words, text_slices
+from vitrine.llm.words import (distinct, mixed, return_memory, returning_memory, shingle_sets, split_words,
+                               text_slices)
 from vitrine.session import new_run_dir, save_table
 
 SHINGLE_WORDS = 5
@@ -80,8 +81,9 @@ def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
         return packed(unpacked(a) + unpacked(b))
 
     tables = texts.mapInArrow(count, "counts binary").rdd.map(lambda r: packed(np.frombuffer(r[0], np.uint16)))
-    total = unpacked(tables.treeAggregate(packed(np.zeros(1)), added, added, depth=3))
-    return (16 * np.log2(1.0 + np.resize(total, 1 << FREQUENCY_BITS))).astype(np.uint16)
+    total = unpacked(tables.treeAggregate(packed(np.zeros(1)), added, added, depth=3)).astype(np.float32)
+    levels = np.log2(1 + total, out=total)
+    return np.resize((16 * levels).astype(np.uint16), 1 << FREQUENCY_BITS)
 
 
 def incidence(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
@@ -90,6 +92,7 @@ def incidence(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     Of the copies that one task meets, only the first has ``rarest``.
     """
     frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs.select(text), size))
+    return_memory()
     others = [c for c in docs.columns if c != text]
 
     @returning_memory

@@ -48,6 +48,14 @@ def mixed(codes: np.ndarray) -> np.ndarray:
 BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
+def return_memory() -> None:
+    """Give memory that this process has freed, but keeps for later, back to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def returning_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """``task``, which in the end gives the memory that it has freed back to the system.
 
@@ -56,10 +64,7 @@ def returning_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator
     """
     def run(batches: Iterator) -> Iterator:
         yield from task(batches)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-        if trim:
-            trim(0)
+        return_memory()
 
     return run
 
