@@ -32,6 +32,10 @@ _CONTROL = re.compile("|".join(f"{re.escape(c[0])}\\\\*{re.escape(c[1:])}" for c
 _ESCAPED = re.compile("|".join(f"{re.escape(c[0])}\\\\+{re.escape(c[1:])}" for c in CONTROLS))
 
 
+_LONG_SPACE = re.compile(r"(\s{10000})")
+"""Runs of white space are encoded in pieces, since the split pattern's look-ahead fails on endless ones."""
+
+
 def escape(text: str) -> str:
     r"""Put a backslash after the first character of each control string: ``<\/s>``.
 
@@ -63,7 +67,8 @@ class ChatFormat:
 
     def encode(self, role: str, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Token ids and loss mask of one turn."""
-        name, said = (self.encoding.encode_ordinary(escape(part)) for part in (role, text))
+        name, said = ([token for piece in _LONG_SPACE.split(escape(part)) for token in self.encoding.encode_ordinary(piece)]
+                      for part in (role, text))
         ids = np.array([self.turn, *name, self.text, *said, self.end], np.int32)
         borders = np.zeros(len(ids), np.int8)
         if role == "assistant" and said:
