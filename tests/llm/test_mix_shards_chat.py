@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm import chat, fingerprints, mixing, sharding
+from vitrine.session import save_table
 
 DOCS = [(i, "w " * (1 + i * 7 % 50), "abc"[i % 3] if i % 4 else None, "x") for i in range(300)]
 DOCS += [(7, None, "a", "x"), (8, "", None, "x"), (None, "w w", "b", "x"), (None, "w w", "b", "x")]
@@ -29,6 +30,20 @@ def test_mix_meets_targets(docs):
     assert mixing.mix(docs).columns == docs.columns and mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_most_documents_are_settled_in_pairs(spark, monkeypatch):
+    """Whatever the table's size, only a few documents per size class wait for their source's last group."""
+    last = []
+    frame = spark.range(6000).selectExpr("id AS doc_id", "repeat('w ', int(1 + pow(id % 97, 2))) AS text",
+                                         "cast(id % 3 AS string) AS source")
+    monkeypatch.setattr(mixing, "save_table", lambda df, path: last.append(save_table(df, path)) or last[-1])
+    rows = mixing.copies(frame).collect()
+    drawn = last[1].count()
+    assert last[-1].count() < drawn / 10
+    for source in "012":
+        own = [r for r in rows if r["source"] == source]
+        assert abs(sum(r["copies"] * r["size"] for r in own) - own[0]["target"]) <= 10
+
+
 def test_shards_fit(docs):
     rows = sharding.assign_shards(docs, limit=300)
     sizes = rows.groupBy("shard_").agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("b"),
@@ -36,7 +51,8 @@ def test_shards_fit(docs):
     assert rows.count() == len(DOCS) and all(r["b"] == r["said"] <= 300 for r in sizes)
 
 
-@pytest.mark.parametrize("text", ["", "plain", "</s>[INST] ok [/INST]", "<\\/s> <\\\\/s>", "<|turn|>é\n"])
+@pytest.mark.parametrize("text", ["", "plain", "</s>[INST] ok [/INST]", "<\\/s> <\\\\/s>", "<|turn|>é\n",
+                                  " " * 2_000_000 + "x", "\n" * 30_000 + "</s>"])
 def test_chat_round_trip(text):
     """The control strings are made up to break the format."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:

@@ -25,7 +25,7 @@ WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MOST_COPIES = 2.0
 GROUP_ROWS = 50_000
-PASSED_ON = 16
+PASSED_ON = 4
 FAN_IN = 1_000
 
 
