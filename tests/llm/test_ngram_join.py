@@ -70,6 +70,19 @@ def test_one_of_each_stays(spark):
     assert ngram_join.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_clashing_columns_stay(spark):
+    names = ["Set_Code", "n_shingles", "component", "rarest", "digest", "kept_id", "_digest_of_text"]
+    docs = spark.createDataFrame([(1, "a b c", *names), (2, "A b c", *names), (3, "d", *names)],
+                                 ", ".join(["doc_id long", "text string", *[f"{n} string" for n in names]]))
+    rows = ngram_join.linked_components(docs)
+    assert rows.columns == ["doc_id", *names, "set_code_", "n_shingles_", "component_"]
+    found = {r["doc_id"]: r for r in rows.collect()}
+    assert all(r[n] == n for r in found.values() for n in names)
+    assert found[1]["component_"] == found[2]["component_"] != found[3]["component_"]
+    assert sorted(tuple(r) for r in ngram_join.keep_one_of_each(docs).collect()) == [
+        (1, "a b c", *names), (3, "d", *names)]
+
+
 def test_connected_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(99, 98), (7, 7)], "a long, b long")
     got = {r["id"]: r["component"] for r in connected_components(links).collect()}

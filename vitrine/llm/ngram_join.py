@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.words import (distinct, mixed, return_memory, returning_memory, shingle_sets, split_words,
+from vitrine.llm.words import (distinct, free_name, mixed, return_memory, returning_memory, shingle_sets, split_words,
                                text_slices)
 from vitrine.session import new_run_dir, save_table
 
@@ -303,7 +303,7 @@ def linked_components(docs: DataFrame, text: str = "text", size: int = SHINGLE_W
                       percent: int = PERCENT) -> DataFrame:
     """``docs`` without its text, with ``set_code``, ``n_shingles`` and ``component``.
 
-    Two documents are linked if their sets' intersection is at least
+    Those names get an underscore where ``docs`` has them already.  Two documents are linked if their sets' intersection is at least
     ``percent`` % of their union; a component holds all that links reach, and
     its value is one of its set codes.  Texts of fewer than ``size`` words have
     their whole word sequence as the only n-gram.  Texts without words, NULL
@@ -316,6 +316,9 @@ def linked_components(docs: DataFrame, text: str = "text", size: int = SHINGLE_W
     document can be had from here.
     """
     spark = docs.sparkSession
+    names = [c for c in docs.columns if c != text]
+    docs = docs.select(F.col(text).alias("text"), *[F.col(c).alias(f"own_{k}") for k, c in enumerate(names)])
+    text = "text"
     rows = save_table(incidence(docs, text, size, percent), new_run_dir(spark, "incidence"))
     cells = save_table(shared_cells(rows, percent), new_run_dir(spark, "shared-shingles"))
     links = similar(docs, text, size, percent, best_matches(cells, percent)).checkpoint()
@@ -330,8 +333,11 @@ def linked_components(docs: DataFrame, text: str = "text", size: int = SHINGLE_W
              .select(F.col("set_code").alias("a"), F.col("other_set_code").alias("b")).distinct())
     more = similar(docs, text, size, percent, sharing_enough(rows, percent, pairs))
     groups = connected_components(links.unionByName(more)).withColumnRenamed("id", "set_code")
-    return (rows.drop("rarest").join(groups, "set_code", "left")
-            .withColumn("component", F.coalesce("component", "set_code")))
+    found = {"set_code": F.col("set_code"), "n_shingles": F.col("n_shingles"),
+             "component": F.coalesce("component", "set_code")}
+    return rows.join(groups, "set_code", "left").select(
+        *[F.col(f"own_{k}").alias(c) for k, c in enumerate(names)],
+        *[value.alias(free_name(names, name)) for name, value in found.items()])
 
 
 def best_matches(cells: DataFrame, percent: int, filtered: bool = True) -> DataFrame:
@@ -351,13 +357,18 @@ def best_matches(cells: DataFrame, percent: int, filtered: bool = True) -> DataF
     return reduce(DataFrame.unionByName, best)
 
 
+def _stored(cells: DataFrame) -> DataFrame:
+    """``cells`` as a written table, whose compressed columns take a fraction of a checkpoint's rows."""
+    return save_table(cells, new_run_dir(cells.sparkSession, "cells"))
+
+
 def between_components(cells: DataFrame, links: DataFrame) -> DataFrame:
     """The cells of columns that still hold sets of different components, with those."""
     groups = connected_components(links).withColumnRenamed("id", "set_code")
-    placed = (cells.select(*CELL).join(groups, "set_code", "left")
-              .withColumn("component", F.coalesce("component", "set_code")).checkpoint())
+    placed = _stored(cells.select(*CELL).join(groups, "set_code", "left")
+                     .withColumn("component", F.coalesce("component", "set_code")))
     ends = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(ends.where("low < high").select("shingle"), "shingle").checkpoint()
+    return _stored(placed.join(ends.where("low < high").select("shingle"), "shingle"))
 
 
 def with_least_edited_heads(cells: DataFrame, percent: int) -> DataFrame:
@@ -376,8 +387,8 @@ def with_least_edited_heads(cells: DataFrame, percent: int) -> DataFrame:
         possible = (pick["component"] != F.col("component")) & possible_pair(
             F.col("n"), F.col("place"), pick["n"], pick["place"], percent, F.least, F.greatest)
         heads.append(F.when(possible, pick["set_code"]).alias(head))
-    return (cells.join(cells.groupBy("shingle").agg(*picks), "shingle")
-            .select(*CELL, "component", *heads).checkpoint())
+    return _stored(cells.join(cells.groupBy("shingle").agg(*picks), "shingle")
+                   .select(*CELL, "component", *heads))
 
 
 def possible_pair(n, place, other_n, other_place, percent: int, least: Callable, greatest: Callable):
@@ -401,12 +412,14 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     digest = F.xxhash64(text)
     found = linked_components(docs.select(F.col(doc_id).alias("id"), digest.alias("digest"),
                                           F.col(text).alias("text")), **options)
-    first = found.where("component is not null").groupBy("component").agg(
+    kept = found.where("component is not null").groupBy("component").agg(
         F.min(F.struct(F.col("id").isNull(), "id", "digest")).alias("kept"))
-    kept = first.select(F.col("kept.id").alias("_id"), F.col("kept.digest").alias("_digest"))
     worded = F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    rows = docs.where(worded).withColumn("_digest_of_text", digest)
-    rows = rows.join(kept, F.col(doc_id).eqNullSafe(F.col("_id"))
-                     & (F.col("_digest_of_text") == F.col("_digest")), "left_semi")
-    return (rows.dropDuplicates([doc_id, "_digest_of_text"]).select(*docs.columns)
+    own = free_name(docs.columns, "digest")
+    kept = kept.select(F.col("kept.id").alias(free_name([*docs.columns, own], "kept_id")),
+                       F.col("kept.digest").alias(free_name([*docs.columns, own], "kept_digest")))
+    rows = docs.where(worded).withColumn(own, digest)
+    rows = rows.join(kept, F.col(doc_id).eqNullSafe(F.col(kept.columns[0]))
+                     & (F.col(own) == F.col(kept.columns[1])), "left_semi")
+    return (rows.dropDuplicates([doc_id, own]).select(*docs.columns)
             .unionByName(docs.where(~worded)))
