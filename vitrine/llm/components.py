@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,3 +33,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
     roots = links.select(F.col("b").alias("id")).distinct().withColumn("component", F.col("id"))
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
+
+
+def as_links(groups: DataFrame) -> DataFrame:
+    """Links (a, b) from each id to its component, which stand for all links that led there."""
+    return groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are stored.
+
+    Spark does so once the JVM collects the last reference to a shuffle, which
+    may take until long after a job of many small steps is done.
+    """
+    spark.sparkContext._jvm.System.gc()

@@ -32,7 +32,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.components import connected_components
+from vitrine.llm.components import as_links, connected_components, release_shuffles
 from vitrine.llm.words import (distinct, free_name, mixed, return_memory, returning_memory, shingle_sets, split_words,
                                text_slices)
 from vitrine.session import new_run_dir, save_table
@@ -321,18 +321,21 @@ def linked_components(docs: DataFrame, text: str = "text", size: int = SHINGLE_W
     text = "text"
     rows = save_table(incidence(docs, text, size, percent), new_run_dir(spark, "incidence"))
     cells = save_table(shared_cells(rows, percent), new_run_dir(spark, "shared-shingles"))
-    links = similar(docs, text, size, percent, best_matches(cells, percent)).checkpoint()
-    cells = with_least_edited_heads(between_components(cells, links), percent)
+    groups = connected_components(similar(docs, text, size, percent, best_matches(cells, percent)))
+    release_shuffles(spark)
+    cells = with_least_edited_heads(between_components(cells, groups), percent)
     found = similar(docs, text, size, percent, best_matches(cells, percent, filtered=False))
-    links = links.unionByName(found).checkpoint()
+    groups = connected_components(found.unionByName(as_links(groups)))
+    release_shuffles(spark)
 
-    cells = between_components(cells, links)
+    cells = between_components(cells, groups)
     others = cells.select("shingle", *[F.col(c).alias(f"other_{c}") for c in cells.columns if c != "shingle"])
     pairs = (cells.join(others, "shingle").where("component < other_component")
              .where(possible_pair(*map(F.col, ("n", "place", "other_n", "other_place")), percent, F.least, F.greatest))
              .select(F.col("set_code").alias("a"), F.col("other_set_code").alias("b")).distinct())
     more = similar(docs, text, size, percent, sharing_enough(rows, percent, pairs))
-    groups = connected_components(links.unionByName(more)).withColumnRenamed("id", "set_code")
+    groups = connected_components(more.unionByName(as_links(groups))).withColumnRenamed("id", "set_code")
+    release_shuffles(spark)
     found = {"set_code": F.col("set_code"), "n_shingles": F.col("n_shingles"),
              "component": F.coalesce("component", "set_code")}
     return rows.join(groups, "set_code", "left").select(
@@ -362,10 +365,9 @@ def _stored(cells: DataFrame) -> DataFrame:
     return save_table(cells, new_run_dir(cells.sparkSession, "cells"))
 
 
-def between_components(cells: DataFrame, links: DataFrame) -> DataFrame:
+def between_components(cells: DataFrame, groups: DataFrame) -> DataFrame:
     """The cells of columns that still hold sets of different components, with those."""
-    groups = connected_components(links).withColumnRenamed("id", "set_code")
-    placed = _stored(cells.select(*CELL).join(groups, "set_code", "left")
+    placed = _stored(cells.select(*CELL).join(groups.withColumnRenamed("id", "set_code"), "set_code", "left")
                      .withColumn("component", F.coalesce("component", "set_code")))
     ends = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return _stored(placed.join(ends.where("low < high").select("shingle"), "shingle"))
