@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,22 +76,43 @@ def categorify_fit(rows: DataFrame, features: list[str] | None = None) -> DataFr
                       F.col("count").cast("bigint").alias("count"))
 
 
+def encoded_combinations(rows: DataFrame, vocab: DataFrame, features: list[str]) -> DataFrame:
+    """Each different combination of the features' values (``_raw_*``) with its ids (``_id_*``)."""
+    out = rows.select(*[F.col(f).alias(f"_raw_{f}") for f in features]).distinct()
+    for f in features:
+        v = (vocab.where(F.col("feature") == f)
+             .select(F.col("value").alias(f"_v_{f}"), F.col("id").alias(f"_id_{f}")))
+        out = out.join(v, value_text(F.col(f"_raw_{f}")) == F.col(f"_v_{f}"), "left").drop(f"_v_{f}")
+    return out
+
+
 def categorify_apply(rows: DataFrame, vocab: DataFrame, features: list[str] | None = None,
-                     keep: list[str] | None = None) -> DataFrame:
+                     keep: list[str] | None = None, prices: DataFrame | None = None) -> DataFrame:
     """Replace each feature value by its id (0 for NULL or unseen).
 
-    One lookup join per feature; adaptive execution broadcasts the small
-    vocabularies and shuffles only the large ones (shoppers, articles).
+    Shoppers, articles and purchase months are encoded once for each different
+    combination of their values, so the many purchases take part in one join
+    for each of the three, not in one for each feature.  With ``prices``
+    (article_id, avg_price) the articles bring ``avg_price`` along, 0.0 where
+    they have none.
     """
     features = features or S.CATEGORICAL_FEATURES
-    keep = keep or []
     out = rows
-    for f in features:
-        v = (vocab.where(F.col("feature") == f)
-             .select(F.col("value").alias(f"_v_{f}"), F.col("id").alias(f"_id_{f}")))
-        out = out.join(v, value_text(F.col(f)) == F.col(f"_v_{f}"), "left")
+    for group in S.FEATURE_GROUPS:
+        own = [f for f in group if f in features]
+        if not own:
+            continue
+        combinations = encoded_combinations(rows, vocab, own)
+        if prices is not None and "article_id" in own:
+            combinations = combinations.join(
+                prices.select(F.col("article_id").alias("_priced"), F.col("avg_price").alias("_avg_price")),
+                F.col("_raw_article_id") == F.col("_priced"), "left")
+        same = [F.col(f).eqNullSafe(F.col(f"_raw_{f}")) for f in own]
+        out = out.join(combinations, reduce(Column.__and__, same), "left")
     cols = [F.coalesce(F.col(f"_id_{f}"), F.lit(0)).cast("bigint").alias(f) for f in features]
-    return out.select(*cols, *[F.col(k) for k in keep])
+    if prices is not None:
+        cols.append(F.coalesce("_avg_price", F.lit(0.0)).alias("avg_price"))
+    return out.select(*cols, *[F.col(k) for k in keep or []])
 
 
 def decode_column(encoded: DataFrame, vocab: DataFrame, feature: str, id_col: str,
@@ -189,10 +211,7 @@ class FeatureModel:
         """The 23 model columns after ``split``; ``keep`` adds extra raw columns."""
         keep = keep or []
         rows = with_context_features(labelled)
-        priced = rows.join(self.prices.select(F.col("article_id").alias("_pa"), "avg_price"),
-                           F.col("article_id") == F.col("_pa"), "left")
-        priced = priced.withColumn("avg_price", F.coalesce("avg_price", F.lit(0.0)))
-        enc = categorify_apply(priced, self.vocab, keep=["split", "avg_price"] + keep)
+        enc = categorify_apply(rows, self.vocab, keep=["split"] + keep, prices=self.prices)
         out = enc.select("split", *S.USER_FEATURES, *S.ITEM_FEATURES, "avg_price", *keep)
         return tagged(out, role_tags())
 

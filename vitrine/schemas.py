@@ -49,6 +49,11 @@ USER_FEATURES = [
 ]
 ITEM_FEATURES = list(ARTICLE_COLUMNS)
 CATEGORICAL_FEATURES = USER_FEATURES + ITEM_FEATURES
+
+# Features that one customer row, one article row or one purchase day fixes together.
+CONTEXT_FEATURES = ["purchase_month", "purchase_year"]
+FEATURE_GROUPS = [[f for f in USER_FEATURES if f not in CONTEXT_FEATURES], ITEM_FEATURES, CONTEXT_FEATURES]
+
 MODEL_COLUMNS = ["split"] + USER_FEATURES + ITEM_FEATURES + ["avg_price"]
 
 # Role tags carried in column metadata.
