@@ -175,6 +175,28 @@ def test_target_ranks_match_brute_force(spark, broadcast_bytes):
     assert got[99] is None
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["blocked", "broadcast"])
+def test_ranks_are_exact_down_to_the_depth(spark, broadcast_bytes):
+    n, depth = 900, 4
+    queries = spark.createDataFrame([(t, [1.0], t, [float(n - t)], 2 * t) for t in range(0, n, 3)],
+                                    "qid long, qvec array<double>, tid long, tvec array<double>, weight long")
+    cands = spark.createDataFrame([(i, [float(n - i)]) for i in range(n)], "cid long, cvec array<double>")
+    rows = R.target_ranks(queries, cands, exclude_self=False, broadcast_bytes=broadcast_bytes, depth=depth,
+                          keep=["weight"]).collect()
+    assert len(rows) == n / 3 and all(r["weight"] == 2 * r["qid"] for r in rows)
+    assert {r["qid"]: r["rank"] for r in rows if r["rank"] <= depth} == {0: 1, 3: 4}
+
+
+def test_lost_targets_meet_few_candidates(monkeypatch):
+    n, scored = 100_000, []
+    monkeypatch.setattr(R, "_margin", lambda q, block: scored.append(q.shape[0] * len(block)) or np.zeros((len(q), 1)))
+    ids, mat = np.arange(n), -np.arange(n, dtype=float)[:, None]
+    targets = np.arange(0, n, 100)
+    better = R.count_better(targets, np.ones((len(targets), 1)), targets, mat[targets], ids, mat, enough=10)
+    assert sum(scored) < len(targets) * n / 100
+    assert better[0] == 0 and (better[1:] >= 10).all()
+
+
 def test_model_store_round_trip(spark, small_dir):
     rows = flow.model_store(spark, small_dir).collect()
     assert rows and all(r["identical"] for r in rows)
