@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.plans.flow import recsys_flow_run
+from vitrine.operators.pipeline import TwoTower
+from vitrine.plans.flow import grid_search, recsys_flow_run
 
 
 def test_flow_logs_predictions_and_encodes_images(spark, small_dir, tmp_path):
@@ -25,3 +27,17 @@ def test_flow_logs_predictions_and_encodes_images(spark, small_dir, tmp_path):
         shopper = served[r["user_id"]]
         assert r["product_id"] == shopper["items"][r["pos"] - 1]
         assert r["score"] == pytest.approx(shopper["scores"][r["pos"] - 1])
+
+
+def test_grid_points_are_trained_side_by_side(spark, small_dir, monkeypatch):
+    together, fit = threading.Barrier(2, timeout=60), TwoTower._fit
+
+    def waiting_fit(self, rows):
+        together.wait()  # breaks unless another point is being trained
+        return fit(self, rows)
+
+    monkeypatch.setattr(TwoTower, "_fit", waiting_fit)
+    rows = grid_search(spark, small_dir, [64, 32], [0.04]).orderBy("grid_index", "metric_name").collect()
+    assert [(r["grid_index"], r["metric_name"]) for r in rows] == [
+        (i, m) for i in (0, 1) for m in ("ndcg_at_10", "recall_at_10")]
+    assert ["64" in r["params_json"] for r in rows] == [True, True, False, False]
