@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from vitrine.sources.decode import message_fields
 from vitrine.sources.topics import Transport, csv_scan, publish, read_topic, route_feeds
 
 
@@ -23,3 +24,11 @@ def test_publish_and_read_topic_round_trip(spark, tmp_path):
     publish(messages, transport)
     got = sorted(r["value"] for r in read_topic(spark, "articles_topic", transport).collect())
     assert got == sorted(['{"a":"1","b":""}', '{"a":"2","b":"x"}'] * 2)
+
+
+def test_each_message_is_parsed_once(spark):
+    messages = spark.createDataFrame([('{"a": "1", "b": "2"}',), ("[]",)], "value string")
+    for any_case in (False, True):
+        fields = message_fields(messages, ["a", "b"], case_insensitive=any_case)
+        assert fields._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+        assert [(r["a"], r["b"]) for r in fields.collect()] == [("1", "2"), (None, None)]
