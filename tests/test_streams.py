@@ -70,3 +70,26 @@ def test_topic_offsets_repeat_across_partitions(spark, tmp_path):
     table, rejects = stages.read_ingested(spark, out, MESSAGE_KEY)
     assert sorted(tuple(r) for r in table.select(*MESSAGE_KEY, "article_id").collect()) == [(0, 0, 5), (1, 0, 5)]
     assert [(r["topic_partition"], r["partition_offset"], r["raw"]) for r in rejects.collect()] == [(1, 1, message % "x")]
+
+
+def test_one_large_file_is_decoded_by_several_tasks(spark, tmp_path, monkeypatch):
+    message = '{"t_dat": "2020-01-06", "article_id": "%d", "customer_id": "c", "price": "1", "sales_channel_id": "1"}'
+    source, store = os.path.join(tmp_path, "in"), os.path.join(tmp_path, "store")
+    spark.createDataFrame([(i, 0, None, message % i) for i in range(50)], stages.MESSAGE_SCHEMA).coalesce(
+        1).write.parquet(source)
+    tasks, fields = [], lateness.D.message_fields
+
+    def counted(messages, *args, **kwargs):
+        tasks.append(messages.select(F.spark_partition_id()).distinct().count())
+        return fields(messages, *args, **kwargs)
+
+    monkeypatch.setattr(lateness.D, "message_fields", counted)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would join partitions as small as these
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        lateness.start_bounded_keys(spark, stages.read_messages(spark, source), store,
+                                    os.path.join(tmp_path, "checkpoint")).awaitTermination()
+    finally:
+        spark.conf.set(merging, before)
+    assert min(tasks) > 1 and lateness.read_admitted(spark, store).count() == 50

@@ -53,7 +53,8 @@ def start_bounded_keys(spark: SparkSession, messages: DataFrame, store: str, che
         session = batch.sparkSession
         days, keys = os.path.join(store, "days"), os.path.join(store, "keys")
         before = read_versions(session, days, "latest_day date", batch_id).agg(F.max("latest_day")).first()[0]
-        fields = D.message_fields(batch, S.TRANSACTION_COLUMNS, keep=["msg_offset"])
+        # A batch may be one large file; its messages are decoded by all tasks.
+        fields = D.message_fields(batch.repartition("msg_offset"), S.TRANSACTION_COLUMNS, keep=["msg_offset"])
         purchases = D.decode_purchases(fields).where(F.col("reason").isNull()).select("msg_offset", *KEY).persist()
         late = F.coalesce(F.col("t_dat") < F.date_sub("latest_day", lateness_days), F.lit(False))
         admitted = with_latest_day(purchases, before).where(~late).select(*KEY).distinct()
