@@ -187,6 +187,14 @@ def test_ranks_are_exact_down_to_the_depth(spark, broadcast_bytes):
     assert {r["qid"]: r["rank"] for r in rows if r["rank"] <= depth} == {0: 1, 3: 4}
 
 
+def test_repeated_queries_meet_each_others_ranks(spark):
+    queries = spark.createDataFrame([(1, [1.0], 0, [2.0]), (1, [1.0], 1, [1.0]), (1, None, 1, [1.0])],
+                                    "qid long, qvec array<double>, tid long, tvec array<double>")
+    cands = spark.createDataFrame([(0, [2.0]), (1, [1.0])], "cid long, cvec array<double>")
+    rows = R.target_ranks(queries, cands, exclude_self=False).collect()
+    assert sorted(r["rank"] for r in rows) == [1, 1, 1, 2, 2, 2]
+
+
 def test_lost_targets_meet_few_candidates(monkeypatch):
     n, scored = 100_000, []
     monkeypatch.setattr(R, "_margin", lambda q, block: scored.append(q.shape[0] * len(block)) or np.zeros((len(q), 1)))
