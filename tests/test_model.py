@@ -153,6 +153,29 @@ def test_topk_matches_brute_force(spark, broadcast_bytes, scale):
     assert ranked == _brute_topk(q, c, cid, 5)
 
 
+@pytest.mark.parametrize("bad", [None, np.nan, np.inf, -np.inf, 0.0, 1e-170, 1e170])
+def test_best_k_of_many_blocks(bad, monkeypatch):
+    """Only candidates that may still be among the best k are scored in full, and none is lost."""
+    rng, scored = np.random.default_rng(3), []
+    q, c, cid = rng.normal(size=(40, 8)), rng.normal(size=(3000, 8)), np.arange(3000)
+    if bad is not None:
+        q[4], q[7, 2], c[500:530], c[900, 1] = bad, bad, bad, bad
+    full = R._ordered_scores
+    monkeypatch.setattr(R, "_ordered_scores", lambda q, rows, *more: scored.append(len(rows)) or full(q, rows, *more))
+    with np.errstate(all="ignore"):
+        qid, rank, item, _ = (np.concatenate(x) for x in zip(*R._score_topk(np.arange(40), q, cid, c, 6, 100)))
+        every = full(q, np.repeat(np.arange(40), 3000), c, np.tile(cid, 40)).reshape(40, 3000)
+    want = [list(np.lexsort((cid, -s))[:6]) for s in every]
+    assert [list(item[qid == i]) for i in range(40)] == want
+    assert bad is not None or sum(scored) < 40 * 6 * 10  # 30 blocks with 6 for each would be 7,200
+
+
+def test_all_tasks_share_the_queries(spark):
+    vectors = spark.range(50).selectExpr("id query_id", "id item_id", "array(double(id), 1D) vec").coalesce(1)
+    top = R.topk_retrieve(vectors, vectors, k=1)
+    assert top.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["blocked", "broadcast"])
 def test_target_ranks_match_brute_force(spark, broadcast_bytes):
     rng = np.random.default_rng(9)
