@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tests.compare import rows_of
+from vitrine.operators.interactions import expand_transactions
 from vitrine.sources.topics import MESSAGE_KEY, Transport, publish
 from vitrine.streaming import lateness, stages, trending
 
@@ -57,6 +60,34 @@ def test_retried_batch_changes_nothing(spark, tmp_path):
     assert again == want == {(DAY, 1): (1, 2), (DAY, 2): (2, 1)}
 
 
+def _expand(spark, folder, rows, checkpoint="checkpoint"):
+    landing, store = f"{folder}/landing", f"{folder}/store"
+    schema = "article_id int, customer_id string, t_dat date, price decimal(38,20), sales_channel_id int"
+    made_up = [(a, c, t and dt.date.fromisoformat(t), Decimal(p), 1) for a, c, t, p in rows]
+    spark.createDataFrame(made_up, schema).coalesce(1).write.mode("append").parquet(landing)
+    purchases = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    stages.start_expand(spark, purchases, store, f"{folder}/{checkpoint}").awaitTermination()
+    expected = expand_transactions(spark.read.schema(schema).parquet(landing))
+    return rows_of(stages.read_expanded(spark, store).collect()), rows_of(expected.collect())
+
+
+def test_expansion_grows_by_what_late_purchases_bring(spark, tmp_path):
+    """Late days, repeated keys and NULL parts, each also in a later batch than its pair."""
+    for batch in ([(1, "a", "2020-01-05", "0.1"), (1, "a", "2020-01-05", "0.2"), (None, "a", "2020-01-01", "0.3")],
+                  [(1, "a", "2020-01-02", "0.4"), (1, "a", "2020-01-09", "0.5"), (None, "a", "2020-01-01", "0.6")],
+                  [(1, "a", "2020-01-05", "0.7"), (2, "b", "2020-01-01", "0.8"), (1, "a", None, "0.9")]):
+        got, expected = _expand(spark, str(tmp_path), batch)
+        assert got == expected
+    assert not list(tmp_path.glob("checkpoint*/state/*"))  # no purchase is held in a state store besides
+
+
+def test_finished_expansion_is_not_written_again(spark, tmp_path):
+    got, _ = _expand(spark, str(tmp_path), [(1, "a", "2020-01-05", "0.1")])
+    files = sorted(tmp_path.glob("store/expanded/*/*.parquet"))
+    again, _ = _expand(spark, str(tmp_path), [], "forgotten")  # without its checkpoint the stream repeats batch 0
+    assert again == got and set(files) <= set(tmp_path.glob("store/expanded/*/*.parquet"))
+
+
 def test_topic_offsets_repeat_across_partitions(spark, tmp_path):
     message = '{"t_dat": "2020-01-06", "article_id": "%s", "customer_id": "c", "price": "1", "sales_channel_id": "1"}'
     rows = [("topic", part, offset, None, message % article)

@@ -3,11 +3,11 @@
 Sinks:
 * Parquet file sinks (exactly-once through their metadata log) chain the
   stages: a downstream stage reads its upstream's folder as a file stream.
-* ``stream_frequent`` writes per-micro-batch folders keyed by batch id
-  (rewritten on retry, so replays change nothing) and filters on read.
+* The expansion and the frequency filter write per-micro-batch folders keyed
+  by batch id, so replays change nothing; the filter applies on read.
 
-State: de-duplication and the stream-stream join keep their state in the
-checkpoint (RocksDB when configured).  No watermark is set by default, so
+State: de-duplication keeps its state in the checkpoint (RocksDB when
+configured), the expansion in a table of the purchases so far.  No watermark is set by default, so
 late purchases are never dropped; ``lateness`` opts into a bounded state
 for key de-duplication at the price of dropping keys older than it.
 """
@@ -21,11 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine import schemas as S
-from vitrine.operators.interactions import KEY
+from vitrine.operators.interactions import KEY, expansion_growth
+from vitrine.session import is_complete
 from vitrine.sources import decode as D
 from vitrine.sources.topics import MESSAGE_KEY, Transport, stream_topic
+from vitrine.streaming.versions import read_versions, write_version
 
 MESSAGE_SCHEMA = "msg_offset bigint, topic_partition int, ingest_ts timestamp, value string"
+EXPANDED = "expanded"
+EXPANDED_SCHEMA = (f"article_id int, customer_id string, price {S.PRICE_TYPE}, "
+                   "sales_channel_id int, t_dat date")
 
 
 def _typed_schema(spark: SparkSession, kind: str) -> str:
@@ -142,36 +147,42 @@ def start_distinct_keys(spark: SparkSession, purchases: DataFrame, out: str, che
     return _run(writer, trigger, "distinct_keys")
 
 
-def start_expand(spark: SparkSession, keys: DataFrame, purchases: DataFrame, out: str,
-                 checkpoint: str, trigger: str = "available") -> StreamingQuery:
-    """Stream-stream expansion: each key meets every same-pair purchase on or after its day.
+def start_expand(spark: SparkSession, purchases: DataFrame, store: str, checkpoint: str,
+                 trigger: str = "available") -> StreamingQuery:
+    """Stream expansion: each key meets every same-pair purchase on or after its day.
+
+    Purchases are stored as they arrive, and each micro-batch adds the rows
+    that its own purchases bring about, so none is ever late.  The stored
+    purchases are the only state: a table that is read once for each batch,
+    where a stream-stream join would hold each purchase in several state
+    stores.  Large batches suit it best.
 
-    Every key without a NULL part matches at least its own purchase, so an
-    inner join plus one NULL-price row per key with a NULL part equals the
-    batch left join.  Join state is unbounded by design (no purchase is late).
+    A retried batch stores the same purchases again, but a finished
+    expansion is never written twice, so a stage that follows sees a row once.
     """
-    k = keys.alias("k")
-    r = purchases.select(*S.EXPANDED_COLUMNS).alias("r")
-    cond = ((F.col("k.article_id") == F.col("r.article_id"))
-            & (F.col("k.customer_id") == F.col("r.customer_id"))
-            & (F.col("r.t_dat") >= F.col("k.t_dat")))
-    matched = k.join(r, cond, "inner").select(
-        F.col("k.article_id"), F.col("k.customer_id"), F.col("r.price"),
-        F.col("r.sales_channel_id"), F.col("k.t_dat"))
-    has_null = F.col("article_id").isNull() | F.col("customer_id").isNull() | F.col("t_dat").isNull()
-    lonely = keys.where(has_null).select(
-        "article_id", "customer_id", F.lit(None).cast(S.PRICE_TYPE).alias("price"),
-        F.lit(None).cast("int").alias("sales_channel_id"), "t_dat")
-    out_df = matched.unionByName(lonely)
-    writer = (out_df.writeStream.format("parquet").option("path", out)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived, expanded = os.path.join(store, "purchases"), os.path.join(store, EXPANDED)
+        if is_complete(spark, os.path.join(expanded, f"batch_id={batch_id}")):
+            return
+        write_version(batch.select(*S.EXPANDED_COLUMNS), arrived, batch_id)
+        # Read in the caller's session, whose plans adapt to the sizes of the tables.
+        new = read_versions(spark, arrived, EXPANDED_SCHEMA).where(F.col("batch_id") == batch_id)
+        before = read_versions(spark, arrived, EXPANDED_SCHEMA, batch_id)
+        write_version(expansion_growth(new, before), expanded, batch_id)
+
+    writer = purchases.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, trigger, "expand")
 
 
-def expanded_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    schema = (f"article_id int, customer_id string, price {S.PRICE_TYPE}, "
-              "sales_channel_id int, t_dat date")
-    return _file_stream(spark, schema, folder, max_files)
+def expanded_stream(spark: SparkSession, store: str, max_files: int | None = None) -> DataFrame:
+    """The rows written by ``start_expand``, as a stream."""
+    rows = _file_stream(spark, f"{EXPANDED_SCHEMA}, batch_id long", os.path.join(store, EXPANDED), max_files)
+    return rows.select(*S.EXPANDED_COLUMNS)
+
+
+def read_expanded(spark: SparkSession, store: str) -> DataFrame:
+    """The rows written by ``start_expand`` so far."""
+    return read_versions(spark, os.path.join(store, EXPANDED), EXPANDED_SCHEMA).select(*S.EXPANDED_COLUMNS)
 
 
 def start_enrich(spark: SparkSession, expanded: DataFrame, article_meta: DataFrame,
