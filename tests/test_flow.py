@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators.pipeline import TwoTower
+from vitrine.plans import flow
 from vitrine.plans.flow import grid_search, recsys_flow_run
 
 
@@ -29,6 +30,24 @@ def test_flow_logs_predictions_and_encodes_images(spark, small_dir, tmp_path):
         assert r["score"] == pytest.approx(shopper["scores"][r["pos"] - 1])
 
 
+def test_served_predictions_are_computed_once(spark, small_dir, monkeypatch):
+    served = spark.sparkContext.accumulator(0)
+    firsts = flow.first_test_rows(flow.encoded_rows(spark, small_dir))
+    # Made-up predictions of one article each.
+    preds = firsts.select("_order", F.col("_order")["customer_id"].alias("user_id"), F.array(F.lit("1")).alias("items"),
+                          F.array(F.lit(0.5)).alias("scores"), F.lit("1").alias("target"))
+
+    def counted(batches):
+        for batch in batches:
+            served.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(flow, "chosen_model", lambda *_: None)
+    monkeypatch.setattr(flow, "recommendations", lambda *_: preds.mapInArrow(counted, preds.schema))
+    assert flow.recommend_and_log(spark, small_dir).count() == 10
+    assert served.value == preds.count() > 10
+
+
 def test_grid_points_are_trained_side_by_side(spark, small_dir, monkeypatch):
     together, fit = threading.Barrier(2, timeout=60), TwoTower._fit
 
