@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 
 from tests.compare import rows_of
-from vitrine.operators.interactions import expand_transactions
+from vitrine import schemas as S
+from vitrine.operators.interactions import enrich_transactions, expand_transactions
 
 SCHEMA = "t_dat date, customer_id string, article_id int, price decimal(38,20), sales_channel_id int"
 
@@ -62,3 +63,14 @@ def test_expansion_matches_brute_force(spark, forced_skew):
                 spark.conf.set(k, v)
     want = _brute_force(rows)
     assert rows_of([tuple(r) for r in got]) == rows_of(want)
+
+
+def test_purchases_meet_customers_before_they_grow_wide(spark):
+    """Customers are too many to broadcast long before articles are."""
+    expanded = expand_transactions(spark.createDataFrame(_purchases(), SCHEMA))
+    articles = spark.createDataFrame([], ", ".join(f"{c} {'int' if c == 'article_id' else 'string'}"
+                                                   for c in S.ARTICLE_METADATA_COLUMNS))
+    customers = spark.createDataFrame([], ", ".join(f"{c} string" for c in S.CUSTOMER_COLUMNS))
+    plan = enrich_transactions(expanded, articles, customers)._jdf.queryExecution().analyzed().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert "article_id" in joins[0] and "customer_id" in joins[1] and "article_id" not in joins[1]
