@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrine import schemas as S
 from vitrine.operators.interactions import KEY, expansion_growth
-from vitrine.session import is_complete
+from vitrine.session import COMPRESSION, is_complete
 from vitrine.sources import decode as D
 from vitrine.sources.topics import MESSAGE_KEY, Transport, stream_topic
 from vitrine.streaming.versions import read_versions, write_version
@@ -107,7 +107,7 @@ def start_topic_ingest(spark: SparkSession, topic: str, transport: Transport, ou
 def start_message_ingest(messages: DataFrame, out: str, checkpoint: str, trigger: str = "available",
                          replay_window: str | None = None, keys: list[str] | None = None) -> StreamingQuery:
     decoded = with_outcome(decoded_purchases(messages, replay_window, keys))
-    writer = (decoded.writeStream.format("parquet").option("path", out)
+    writer = (decoded.writeStream.format("parquet").option("path", out).option("compression", COMPRESSION)
               .option("checkpointLocation", checkpoint).partitionBy(D.OUTCOME).outputMode("append"))
     return _run(writer, trigger, "purchase_ingest")
 
@@ -142,7 +142,7 @@ def start_distinct_keys(spark: SparkSession, purchases: DataFrame, out: str, che
                 .withWatermark("_ts", lateness).dropDuplicatesWithinWatermark(KEY).drop("_ts"))
     else:
         keys = keys.dropDuplicates(KEY)
-    writer = (keys.writeStream.format("parquet").option("path", out)
+    writer = (keys.writeStream.format("parquet").option("path", out).option("compression", COMPRESSION)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _run(writer, trigger, "distinct_keys")
 
@@ -191,7 +191,7 @@ def start_enrich(spark: SparkSession, expanded: DataFrame, article_meta: DataFra
     """Stream-static star join of arriving expanded purchases (dimensions loaded first)."""
     from vitrine.operators.interactions import enrich_transactions
     rows = enrich_transactions(expanded, article_meta, customers)
-    writer = (rows.writeStream.format("parquet").option("path", out)
+    writer = (rows.writeStream.format("parquet").option("path", out).option("compression", COMPRESSION)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _run(writer, trigger, "enrich")
 
@@ -207,10 +207,10 @@ def start_frequent(spark: SparkSession, rows: DataFrame, store: str, checkpoint:
     A retried batch rewrites its own folders, so replays change nothing.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(store, "rows", f"batch_id={batch_id}"))
+        write_version(batch, os.path.join(store, "rows"), batch_id)
         counts = (batch.where(F.col("t_dat") < F.lit(cutoff).cast("date"))
                   .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")))
-        counts.write.mode("overwrite").parquet(os.path.join(store, "counts", f"batch_id={batch_id}"))
+        write_version(counts, os.path.join(store, "counts"), batch_id)
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, trigger, "frequent")
@@ -238,7 +238,7 @@ def start_feed_ingest(spark: SparkSession, kind: str, source: str, out: str, che
         decoded = D.decode_images(D.message_fields(msgs, S.IMAGE_COLUMNS), base_url)
     else:
         raise ValueError(f"unknown feed {kind!r}")
-    writer = (with_outcome(decoded).writeStream.format("parquet").option("path", out)
+    writer = (with_outcome(decoded).writeStream.format("parquet").option("path", out).option("compression", COMPRESSION)
               .option("checkpointLocation", checkpoint).partitionBy(D.OUTCOME).outputMode("append"))
     return _run(writer, trigger, f"{kind}_ingest")
 

@@ -12,9 +12,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.session import COMPRESSION
+
 
 def write_version(rows: DataFrame, folder: str, batch_id: int) -> None:
-    rows.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
+    rows.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"), compression=COMPRESSION)
 
 
 def read_versions(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
