@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 
 from tests.compare import rows_of
 from vitrine import schemas as S
-from vitrine.operators.interactions import enrich_transactions, expand_transactions
+from vitrine.operators.interactions import enrich_transactions, expand_transactions, frequent_customers
+from vitrine.plans.interactions import InteractionTables
 
 SCHEMA = "t_dat date, customer_id string, article_id int, price decimal(38,20), sales_channel_id int"
 
@@ -74,3 +76,16 @@ def test_purchases_meet_customers_before_they_grow_wide(spark):
     plan = enrich_transactions(expanded, articles, customers)._jdf.queryExecution().analyzed().toString()
     joins = [line for line in plan.splitlines() if "Join Inner" in line]
     assert "article_id" in joins[0] and "customer_id" in joins[1] and "article_id" not in joins[1]
+
+
+def test_frequent_rows_need_no_interaction_table(spark, odd_dir, tmp_path):
+    """Repeated articles and customers count as often as they would in the interaction table."""
+    tables = InteractionTables(spark, odd_dir, str(tmp_path))
+    got = tables["filtered"]
+    assert not os.path.exists(os.path.join(tmp_path, "interactions"))
+    frequent = frequent_customers(tables["interactions"])
+    want = tables["interactions"].join(frequent, "customer_id", "left_semi").select(*got.columns)
+    assert want.count() > 0
+    assert rows_of(got.collect()) == rows_of(want.collect())
+    assert (rows_of(tables["frequent_profiles"].select("customer_id").distinct().collect())
+            == rows_of(frequent.select("customer_id").collect()))
