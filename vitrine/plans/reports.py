@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import accounting, baskets
-from vitrine.operators.interactions import frequent_customers
 from vitrine.plans.ingest import decoded_purchases
 from vitrine.plans.interactions import prepared
 from vitrine.plans.training_data import labelled_rows
@@ -18,7 +17,7 @@ def purchase_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = prepared(spark, data_dir)
     decoded = decoded_purchases(read_table(spark, data_dir, "purchase_messages"), ["msg_offset"], ["ingest_ts"])
     rows = accounting.message_outcomes(decoded, tables["articles"], tables["customers"],
-                                       frequent_customers(tables["interactions"]))
+                                       tables["frequent_profiles"])
     return (rows.groupBy(F.to_date("ingest_ts").alias("arrival_date"), "outcome")
             .agg(F.count(F.lit(1)).alias("messages")))
 
