@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -374,3 +376,19 @@ def test_in_batch_ranks_ignore_row_order():
     for order in ([0, 1, 2], [2, 1, 0], [1, 2, 0]):
         ranks = flow._batch_rank_fn(10)(rows.iloc[order]).set_index("pos")["rank"]
         assert ranks.to_dict() == {1: 1, 2: 2, 3: 1}
+
+
+def test_batch_needs_little_memory_and_agrees_with_double_precision():
+    rng = np.random.default_rng(5)
+    p = _tiny_params()
+    uids, iids, price = _tiny_batch(rng, 4096)
+    tracemalloc.start()
+    loss, grads = TW.loss_and_grads(p, uids, iids, price)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6  # a quarter of all scores would take 34 MB in each of several arrays
+    exact_loss, exact = TW.loss_and_grads({k: v.astype(np.float64) for k, v in p.items()}, uids, iids, price)
+    assert loss == pytest.approx(exact_loss, rel=1e-6)
+    for k in p:
+        np.testing.assert_allclose(TW.dense_gradient(p, k, grads[k]), TW.dense_gradient(p, k, exact[k]),
+                                   rtol=1e-3, atol=1e-6)
