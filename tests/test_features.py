@@ -31,3 +31,11 @@ def test_ids_equal_a_lookup_of_each_value(spark):
     some = features.categorify_apply(rows, vocab, ["article_id", "age"])
     assert some.columns == ["article_id", "age"] and some.count() == rows.count()
     assert features.categorify_apply(rows.where(F.lit(False)), vocab).count() == 0
+
+
+def test_combination_keys_tell_nulls_apart(spark):
+    rows = [(None, "a", 1), ("a", None, 1), ("a", "a", None), (None, None, 1), (None, None, None), ("", "a", 1),
+            ("aa", "", 1), ("a", "a", 1)]
+    values = spark.createDataFrame(rows * 2, "x string, y string, z int")
+    keys = values.select(*features.combination_key([F.col(c) for c in values.columns], "key")).collect()
+    assert len(set(keys)) == len({k[0] for k in keys}) == len({k[1] for k in keys}) == len(rows)
