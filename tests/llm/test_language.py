@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -50,3 +51,20 @@ def test_rare_language_keeps_its_counts(spark):
     model = language.train(spark.createDataFrame(rows, "text string, lang string"), most_codes=2000)
     found, chance = model.predict(pa.array([text("rare") for _ in range(20)] + [text("a")]))
     assert found == ["rare"] * 20 + ["a"] and min(chance) > 0.9
+
+
+def test_counting_needs_little_memory_for_much_text():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(2000)]
+    texts = pa.array([" ".join(rng.choices(words, k=2000)) for _ in range(200)])
+    language.letters()
+    tracemalloc.start()
+    counts = list(language.code_counts(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * texts.nbytes
+    points, start, stop, _ = language.letter_words(texts)
+    whole = [language.run_codes(points, start, stop), *language.gram_codes(points, start, stop)[1]]
+    for (codes, n), want in zip(counts, whole, strict=True):
+        want_codes, want_n = np.unique(want, return_counts=True)
+        assert np.array_equal(codes, want_codes) and np.array_equal(n, want_n)

@@ -26,6 +26,8 @@ TRAINING_TEXTS = 20_000
 KEPT_CODES = 300_000
 SMOOTHING = 0.5
 SHORTER_COSTS = 0.4
+PIECE_BYTES = 1 << 19
+"""Text taken apart at once.  Each of its letters needs over a hundred bytes meanwhile."""
 
 
 @lru_cache(maxsize=1)
@@ -59,6 +61,20 @@ def gram_codes(points: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple
                         for size in range(1, LONGEST + 1)]
 
 
+def code_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The different codes and their counts: of words (kind 0), then of n-grams by size."""
+    found = [[] for _ in range(LONGEST + 1)]
+    for _, piece in text_slices(texts, PIECE_BYTES):
+        points, start, stop, _ = letter_words(piece)
+        for kind, codes in enumerate([run_codes(points, start, stop), *gram_codes(points, start, stop)[1]]):
+            found[kind].append(np.unique(codes, return_counts=True))
+    for parts in found:
+        codes, place = np.unique(np.concatenate([codes for codes, _ in parts]), return_inverse=True)
+        counts = np.zeros(len(codes), np.int64)
+        np.add.at(counts, place, np.concatenate([n for _, n in parts]))
+        yield codes, counts
+
+
 class LanguageModel:
     """Log frequencies per language of word codes (kind 0) and of n-gram codes by size."""
 
@@ -134,10 +150,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", most_
             for first, part in text_slices(batch.column(1)):
                 own = names[first:first + len(part)]
                 for name in sorted(set(own)):
-                    points, start, stop, _ = letter_words(part.filter(pa.array(own == name)))
-                    kinds = [run_codes(points, start, stop), *gram_codes(points, start, stop)[1]]
-                    for kind, codes in enumerate(kinds):
-                        codes, counts = np.unique(codes, return_counts=True)
+                    for kind, (codes, counts) in enumerate(code_counts(part.filter(pa.array(own == name)))):
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([name] * len(codes), pa.string()), pa.array([kind] * len(codes), pa.int64()),
                              pa.array(codes.view(np.int64)), pa.array(counts)], names=["lang", "kind", "code", "n"])
@@ -172,7 +185,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> tuple[
     @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, part in text_slices(batch.column(column)):
+            for first, part in text_slices(batch.column(column), PIECE_BYTES):
                 languages, chance = shared.value.predict(part)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(first, len(part)).columns, pa.array(languages, pa.string()), pa.array(chance)],
